@@ -348,3 +348,292 @@ def _spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
+
+
+# ---------------------------------------------------------------- search
+
+
+def _collection_size(gold: DataFrame) -> int:
+    return G.validate_vectors(gold, "embeddings")
+
+
+def _points(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
+    gold = Tables(spark, root).gold_runs.select("run_ts", "source_file", "texto", "embeddings")
+    dim = _collection_size(gold)
+    return G.collection_points(G.assign_dense_ids(gold)), dim
+
+
+def cosine_top_k(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Exact top-k collection points per valid question by cosine similarity."""
+    from kbspark.operators.search import cosine_top_k as _top_k
+
+    points, dim = _points(spark, root)
+    questions = Tables(spark, root).search_questions.select("question_id", "embedding")
+    return _top_k(points, questions, dim, k)
+
+
+def similar_pairs(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    """Question and point pairs whose cosine reaches the threshold."""
+    from kbspark.operators.search import similar_pairs as _pairs
+
+    points, dim = _points(spark, root)
+    questions = Tables(spark, root).search_questions.select("question_id", "embedding")
+    return _pairs(points, questions, dim, threshold)
+
+
+def approx_cosine_top_k(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Approximate top-k per valid question through an inverted-file index over the collection."""
+    from kbspark.operators.ann import ivf_top_k
+
+    points, dim = _points(spark, root)
+    questions = Tables(spark, root).search_questions.select("question_id", "embedding")
+    return ivf_top_k(points, questions, dim, k)
+
+
+def ticket_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Answer free-text questions with the most similar ticket passages.
+
+    The passages of every run are encoded with the ticket encoder, and so are the questions (with
+    the query instruction), so both sides share one vector space; then an exact top-k search.
+    """
+    from kbspark.operators.search import cosine_top_k as _top_k
+
+    t = Tables(spark, root)
+    gold = t.gold_runs.select("run_ts", "source_file", "texto")
+    encoded = _embed_texts(_spread(gold), "texto", "embeddings")
+    points = G.collection_points(G.assign_dense_ids(encoded))
+    questions = _embed_texts(
+        _spread(t.search_questions.select("question_id", "text")), "text", "embedding", instruction=QUERY_INSTRUCTION
+    )
+    hits = _top_k(points, questions.select("question_id", "embedding"), TICKET_DIM, k)
+    passages = points.select("id", F.col("payload").getField(G.PAYLOAD_FIELD).alias("texto"))
+    return hits.join(passages, on="id").join(t.search_questions.select("question_id", F.col("text").alias("question")), on="question_id").select(
+        "question_id", "question", "rank", "id", "score", "texto"
+    )
+
+
+# ---------------------------------------------------------------- jobs with writes
+
+
+def _work(spark: SparkSession, name: str) -> str:
+    from kbspark.session import new_work_dir
+
+    return new_work_dir(spark, name)
+
+
+def crawl_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Crawl the index pages, fetch new article pages from the recorded server, store them."""
+    from kbspark.plans.articles import crawl_to_bronze as _crawl
+
+    t = Tables(spark, root)
+    work = _work(spark, "crawl")
+    recorded = t.fetch_attempts
+    return _crawl(
+        t.index_pages, lambda links: replay_fetch(links, recorded), t.bronze_objects.select("blob_path"),
+        f"{work}/bronze", f"{work}/staged-1",
+    )
+
+
+def rerun_crawl(spark: SparkSession, root: str) -> DataFrame:
+    """Crawl twice, as a daily schedule does; the second run retries only links that failed."""
+    from kbspark.plans.articles import crawl_to_bronze as _crawl
+
+    t = Tables(spark, root)
+    work = _work(spark, "recrawl")
+    recorded = t.fetch_attempts
+
+    def fetch(links: DataFrame) -> DataFrame:
+        return replay_fetch(links, recorded)
+
+    _crawl(t.index_pages, fetch, t.bronze_objects.select("blob_path"), f"{work}/bronze", f"{work}/staged-1")
+    stored = t.bronze_objects.select("blob_path").unionByName(spark.read.parquet(f"{work}/bronze").select("blob_path"))
+    return _crawl(t.index_pages, fetch, stored, f"{work}/bronze", f"{work}/staged-2")
+
+
+def write_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Store the crawl's fetched pages once per path; returns the bronze objects written."""
+    from kbspark.plans.articles import crawl_to_bronze as _crawl
+
+    t = Tables(spark, root)
+    work = _work(spark, "bronze")
+    recorded = t.fetch_attempts
+    _crawl(t.index_pages, lambda links: replay_fetch(links, recorded), t.bronze_objects.select("blob_path"),
+           f"{work}/bronze", f"{work}/staged-1")
+    return spark.read.parquet(f"{work}/bronze").select("blob_path", "html", "size")
+
+
+def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Convert stored pages to article text once per silver name and store the texts."""
+    from kbspark.plans.articles import bronze_to_silver as _convert
+
+    t = Tables(spark, root)
+    work = _work(spark, "silver")
+    return _convert(t.bronze_objects, t.text_objects.select("blob_path"), f"{work}/silver", f"{work}/staged")
+
+
+def write_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Store converted article texts once per name, empty texts included; returns what was written."""
+    from kbspark.plans.articles import bronze_to_silver as _convert
+
+    t = Tables(spark, root)
+    work = _work(spark, "silver")
+    _convert(t.bronze_objects, t.text_objects.select("blob_path"), f"{work}/silver", f"{work}/staged")
+    return spark.read.parquet(f"{work}/silver").select("blob_path", "text", "source_path")
+
+
+def _enrichment_run(spark: SparkSession, root: str, retry_failed: bool = False):
+    from kbspark.plans import articles as A
+
+    t = Tables(spark, root)
+    work = _work(spark, "enrich")
+    targets = {"warehouse": f"{work}/warehouse", "ledger": f"{work}/ledger", "staging": f"{work}/staging"}
+    run_id, staged = A.silver_to_warehouse(
+        t.text_objects, t.model_replies, targets["warehouse"], targets["ledger"], targets["staging"],
+        base_ledger=t.ledger, retry_failed=retry_failed,
+    )
+    return run_id, staged, targets
+
+
+def silver_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Enrich texts not in the ledger; write the warehouse run, then the ledger rows."""
+    from kbspark.plans.articles import run_outputs
+
+    _, staged, _ = _enrichment_run(spark, root)
+    return run_outputs(staged)
+
+
+def enriched_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The staged rows of one enrichment run, with the full text."""
+    _, staged, _ = _enrichment_run(spark, root)
+    return staged.select("blob_path", "file_name", "text", "classification", "embedding")
+
+
+def warehouse_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse export of one enrichment run."""
+    from kbspark.plans.articles import warehouse_rows as _rows
+
+    _, staged, _ = _enrichment_run(spark, root)
+    return _rows(staged)
+
+
+def ledger_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger rows of one enrichment run, all with the run's processing time."""
+    from kbspark.plans.articles import ledger_rows as _rows
+
+    _, staged, _ = _enrichment_run(spark, root)
+    return _rows(staged)
+
+
+def append_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse table after one enrichment run's write."""
+    _, _, targets = _enrichment_run(spark, root)
+    from kbspark.sinks.files import exists
+
+    if not exists(spark, targets["warehouse"]):
+        return spark.createDataFrame([], "run_id string, blob_path string, file_name string, classification string, embedding_json string, text_preview string")
+    wh = spark.read.parquet(targets["warehouse"])
+    return wh.select(F.col("run_id").cast("string"), "blob_path", "file_name", "classification", "embedding_json", "text_preview")
+
+
+def append_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger after one enrichment run's append: every old row plus the run's rows, as text."""
+    from kbspark.sources.ledger import read_ledger_csv
+
+    _, _, targets = _enrichment_run(spark, root)
+    base = Tables(spark, root).ledger.select("file_name", "classification", "processed_at")
+    return base.unionByName(read_ledger_csv(spark, targets["ledger"]))
+
+
+def stage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of one enrichment run: found, done, pending, blank, failed, written."""
+    from kbspark.plans.articles import stage_counts as _counts
+
+    run_id, staged, targets = _enrichment_run(spark, root)
+    if run_id is None:
+        written = staged.limit(0)
+    else:
+        written = spark.read.parquet(f"{targets['warehouse']}/run_id={run_id}")
+    return _counts(list_objects(spark, root), staged, written)
+
+
+def retry_failed_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Pending objects with their outcome when failed model calls are held for a later run."""
+    _, staged, _ = _enrichment_run(spark, root, retry_failed=True)
+    failed = F.col("classify_error") | F.col("embed_error")
+    return staged.select(
+        "blob_path",
+        "file_name",
+        F.when(failed, F.lit("held")).otherwise(F.lit("written")).alias("outcome"),
+        F.col("classify_error").alias("classify_failed"),
+        F.col("embed_error").alias("embed_failed"),
+    )
+
+
+def tickets_to_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Ticket files to one embedded gold run plus its rejects."""
+    from kbspark.plans.tickets import tickets_to_gold as _to_gold
+
+    work = _work(spark, "gold")
+    return _to_gold(Tables(spark, root).ticket_results, f"{work}/gold", f"{work}/rejects")
+
+
+def write_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write one ticket run as its own partition next to earlier runs; returns all runs."""
+    from kbspark.plans.tickets import tickets_to_gold as _to_gold
+    from kbspark.sinks.writers import write_partition
+
+    t = Tables(spark, root)
+    work = _work(spark, "runs")
+    earlier = t.gold_runs
+    stamps = [r["run_ts"] for r in earlier.select("run_ts").distinct().collect()]
+    for ts in stamps:
+        write_partition(earlier.where(F.col("run_ts") == ts), f"{work}/gold", "run_ts", ts)
+    _to_gold(t.ticket_results, f"{work}/gold", f"{work}/rejects", run_ts=max(stamps, default=0) + 1)
+    runs = spark.read.parquet(f"{work}/gold")
+    return runs.select(F.col("run_ts").cast("long"), "source_file", "custom_id", "canal", "texto", "embeddings")
+
+
+def gold_to_collection(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every gold run as the new cosine collection version; returns its points."""
+    from kbspark.plans.tickets import gold_to_collection as _publish
+
+    work = _work(spark, "collection")
+    return _publish(Tables(spark, root).gold_runs, f"{work}/collection").select("id", "vector", "payload")
+
+
+def replace_collection(spark: SparkSession, root: str) -> DataFrame:
+    """The collection record after publishing the gold runs: version, size, metric and points."""
+    from kbspark.plans.tickets import gold_to_collection as _publish
+    from kbspark.sinks.collection import current_record
+
+    work = _work(spark, "collection")
+    _publish(Tables(spark, root).gold_runs, f"{work}/collection")
+    return current_record(spark, f"{work}/collection")
+
+
+def upsert_points(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the runs before the newest, then upsert the newest run's tickets by point id."""
+    from kbspark.sinks.collection import current_points, replace_collection as _replace, upsert_points as _upsert
+
+    gold = Tables(spark, root).gold_runs.select("run_ts", "source_file", "texto", "embeddings")
+    work = _work(spark, "collection")
+    points = G.collection_points(G.assign_dense_ids(gold)).withColumn("_n", F.col("id"))
+    total = points.count()
+    half = total // 2
+    _replace(points.where(F.col("_n") < half).drop("_n"), f"{work}/collection")
+    _upsert(points.where(F.col("_n") >= half - min(half, 3)).drop("_n"), f"{work}/collection")
+    return current_points(spark, f"{work}/collection")
+
+
+def preview(spark: SparkSession, root: str) -> DataFrame:
+    """First rows of two stages: five listed files and three passages cut to 100 characters."""
+    from pyspark.sql import Window
+
+    files = list_objects(spark, root).orderBy("blob_path").limit(5)
+    files = files.select(F.lit("file").alias("kind"), F.col("blob_path").alias("value"), "blob_path")
+    w_files = Window.partitionBy("kind").orderBy("blob_path")
+    passages = ticket_text(spark, root).where(F.col("texto").isNotNull()).orderBy("source_file").limit(3)
+    passages = passages.select(F.lit("passage").alias("kind"), text_prefix("texto", LOG_CHARS).alias("value"),
+                               F.col("source_file").alias("blob_path"))
+    both = files.unionByName(passages)
+    return both.select("kind", F.row_number().over(w_files).cast("int").alias("n"), "value")
