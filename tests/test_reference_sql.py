@@ -1,0 +1,27 @@
+"""Every report that has reference SQL returns the same rows as DuckDB over the same tables."""
+
+from pathlib import Path
+
+import pytest
+
+from kbspark import reports
+from kbspark.compare import diff
+from tests.conftest import duck_views
+
+SQL_DIR = Path(reports.__file__).parent / "sql"
+SQL_FILES = sorted(SQL_DIR.glob("*.sql"))
+REPORT_NAMES = {"text_prefix": "text_prefix_report"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
+def test_report_matches_reference_sql(spark, data_root, scale, sql_file):
+    root = data_root / scale
+    report = getattr(reports, REPORT_NAMES.get(sql_file.stem, sql_file.stem))
+    df = report(spark, str(root))
+    got = [r.asDict() for r in df.collect()]
+    res = duck_views(root).execute(sql_file.read_text(encoding="utf-8"))
+    cols = [d[0] for d in res.description]
+    want = [dict(zip(cols, r)) for r in res.fetchall()]
+    assert sorted(df.columns) == sorted(cols)
+    assert diff(got, want, df.columns) is None
