@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, IntegerType, LongType, StructField, StructType
 
-from kbspark.functions.vectors import dot, l2_norm, l2_normalize
+from kbspark.functions.vectors import dot, l2_norm
+from kbspark.session import ship_package
 from kbspark.operators.search import TOP_K, rank_candidates, searchable_points, valid_questions
 
 # Largest centroid matrix sent to executors, in bytes of float64 values.
@@ -37,16 +38,17 @@ PROBE_SCHEMA = StructType(
 )
 
 
-def build_ivf(points: DataFrame, dim: int, n_lists: int | None = None, seed: int = 7, max_iter: int = 15):
+def build_ivf(points: DataFrame, dim: int, n_lists: int | None = None, seed: int = 7, max_iter: int = 8):
     """Cluster searchable points; returns ``(assigned points with list_id, centroids array)``."""
     pts = searchable_points(points, "vector").select("id", "vector")
     n = pts.count()
     if n_lists is None:
         n_lists = max(1, int(round(math.sqrt(n))))
     n_lists = max(1, min(n_lists, n, MAX_CENTROID_BYTES // (8 * max(dim, 1))))
-    features = pts.withColumn("features", array_to_vector(l2_normalize("vector")))
+    features = pts.withColumn("features", array_to_vector("vector"))
     model = KMeans(
-        k=n_lists, distanceMeasure="cosine", seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="list_id"
+        k=n_lists, distanceMeasure="cosine", seed=seed, maxIter=max_iter, initMode="random",
+        featuresCol="features", predictionCol="list_id",
     ).fit(features)
     assigned = model.transform(features).select("id", "vector", F.col("list_id").cast("int"))
     centroids = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
@@ -57,6 +59,7 @@ def build_ivf(points: DataFrame, dim: int, n_lists: int | None = None, seed: int
 def probe_lists(questions: DataFrame, centroids: np.ndarray, n_probe: int, vector_col: str = "embedding") -> DataFrame:
     """``question_id, list_id, qv``: the ``n_probe`` lists nearest each question."""
     spark = questions.sparkSession
+    ship_package(spark)
     b_cent = spark.sparkContext.broadcast(centroids)
 
     def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -16,19 +16,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kbspark.functions.replies import (
-    DEFAULT_LABEL,
-    FALLBACK_DIM,
-    is_json_object,
-    normalize_label,
-    parse_label,
-    reply_vector,
-    zero_vector,
-)
-from kbspark.functions.text import is_blank
+from kbspark.functions.replies import DEFAULT_LABEL, FALLBACK_DIM, normalize_label, zero_vector
+from kbspark.functions.text import is_blank, strip_whitespace
 
 CLASSIFIER = "classifier"
 EMBEDDER = "embedder"
+_JSON_OBJECT_START = "^[ \\t\\n\\r]*\\{"
 
 
 def _reply_order() -> Column:
@@ -40,7 +33,7 @@ def _reply_order() -> Column:
 
 def chosen_replies(replies: DataFrame) -> DataFrame:
     """One reply per object and model, both models side by side:
-    ``blob_path, classifier_status, classifier_body, embedder_status, embedder_body``.
+    ``blob_path, classifier_status, classifier_body, classifier_answered, embedder_*``.
 
     A single grouped aggregate (``min`` of a struct per model) does it with one shuffle and a
     map-side pre-aggregate; exact duplicate rows collapse on the way.
@@ -60,53 +53,70 @@ def chosen_replies(replies: DataFrame) -> DataFrame:
     )
 
 
-def classification_columns(text: Column, status: Column, body: Column, answered: Column) -> tuple[Column, Column]:
-    """``(classification, classify_error)``: blank text needs no call.
+def reply_results(replies: DataFrame) -> DataFrame:
+    """The chosen replies reduced to what enrichment needs, each body parsed once:
+    ``blob_path, classifier_ok, raw_label, embedder_vector`` (NULL vector when the reply gives none).
 
-    A missing reply, a status other than 200 or a body that is not a JSON object is a failure and
-    gives the default label. A reply with no usable answer (for example no candidates) is not a
-    failure; its empty answer maps to the default label through the rules.
+    A classifier reply is ok when it exists, has status 200 and a JSON object body. Its raw label
+    is NULL when it is not ok or has an empty ``candidates`` array, else the stripped, lowercased
+    answer text (``''`` when a step is missing). Parsing happens on the replies side, before the
+    join with the texts.
     """
-    raw = parse_label(status, body)
-    reply_ok = F.coalesce(answered, F.lit(False)) & F.coalesce(status == 200, F.lit(False)) & F.coalesce(
-        is_json_object(body), F.lit(False)
+    parsed = chosen_replies(replies).select(
+        "*",
+        F.try_parse_json("classifier_body").alias("_cv"),
+        F.try_parse_json("embedder_body").alias("_ev"),
+    )
+    c_ok = (
+        F.col("classifier_answered")
+        & F.coalesce(F.col("classifier_status") == 200, F.lit(False))
+        & F.col("_cv").isNotNull()
+        & F.coalesce(F.col("classifier_body").rlike(_JSON_OBJECT_START), F.lit(False))
+    )
+    candidates = F.try_variant_get("_cv", "$.candidates", "array<variant>")
+    answer = F.try_variant_get("_cv", "$.candidates[0].content.parts[0].text", "string")
+    raw = F.when(
+        c_ok & F.coalesce(F.size(candidates) != 0, F.lit(True)),
+        F.lower(strip_whitespace(F.coalesce(answer, F.lit("")))),
+    )
+    values = F.try_variant_get("_ev", "$.embedding.values", "array<float>")
+    e_ok = (
+        F.col("embedder_answered")
+        & F.coalesce(F.col("embedder_status") == 200, F.lit(False))
+        & F.col("_ev").isNotNull()
+        & F.coalesce(F.col("embedder_body").rlike(_JSON_OBJECT_START), F.lit(False))
+        & F.coalesce(F.size(values) > 0, F.lit(False))
+    )
+    return parsed.select(
+        "blob_path",
+        c_ok.alias("classifier_ok"),
+        raw.alias("raw_label"),
+        F.when(e_ok, values).alias("embedder_vector"),
     )
-    failed = ~reply_ok
-    blank = is_blank(text)
-    label = F.when(blank | failed, F.lit(DEFAULT_LABEL)).otherwise(normalize_label(raw))
-    return label, F.when(blank, F.lit(False)).otherwise(failed)
-
-
-def embedding_columns(
-    text: Column, status: Column, body: Column, answered: Column, dim: int = FALLBACK_DIM
-) -> tuple[Column, Column]:
-    """``(embedding, embed_error)``: blank text gets zeros with no call; a failure gets zeros."""
-    vec = F.when(F.coalesce(answered, F.lit(False)), reply_vector(status, body))
-    blank = is_blank(text)
-    embedding = F.when(blank, zero_vector(dim)).otherwise(F.coalesce(vec, zero_vector(dim)))
-    return embedding, F.when(blank, F.lit(False)).otherwise(vec.isNull())
 
 
 def enrich_documents(texts: DataFrame, replies: DataFrame, dim: int = FALLBACK_DIM) -> DataFrame:
     """Add ``classification, classify_error, embedding, embed_error`` to rows with ``blob_path, text``.
 
+    A missing classifier reply, a status other than 200 or a body that is not a JSON object is a
+    classifier failure (default label). A reply with no usable answer, such as no candidates, is
+    not a failure; its empty answer maps to the default label through the rules. Any embedder
+    reply without a non-empty vector is a failure (``dim`` zeros). Blank texts get the defaults
+    with no model call and no error.
+
     Replies are joined once (left join on ``blob_path``), so each text meets each model's reply
     exactly once however many sinks read the result afterwards - as long as the result is staged.
     """
-    joined = texts.join(chosen_replies(replies), on="blob_path", how="left")
-    text = F.col("text")
-    label, label_err = classification_columns(
-        text, F.col("classifier_status"), F.col("classifier_body"), F.col("classifier_answered")
-    )
-    vec, vec_err = embedding_columns(
-        text, F.col("embedder_status"), F.col("embedder_body"), F.col("embedder_answered"), dim
-    )
+    joined = texts.join(reply_results(replies), on="blob_path", how="left")
+    blank = is_blank("text")
+    c_ok = F.coalesce(F.col("classifier_ok"), F.lit(False))
+    vec = F.col("embedder_vector")
     return joined.select(
         *texts.columns,
-        label.alias("classification"),
-        label_err.alias("classify_error"),
-        vec.alias("embedding"),
-        vec_err.alias("embed_error"),
+        F.when(blank | ~c_ok, F.lit(DEFAULT_LABEL)).otherwise(normalize_label("raw_label")).alias("classification"),
+        F.when(blank, F.lit(False)).otherwise(~c_ok).alias("classify_error"),
+        F.when(blank, zero_vector(dim)).otherwise(F.coalesce(vec, zero_vector(dim))).alias("embedding"),
+        F.when(blank, F.lit(False)).otherwise(vec.isNull()).alias("embed_error"),
     )
 
 

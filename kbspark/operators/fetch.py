@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
+from kbspark.session import ship_package
+
 MAX_ATTEMPTS = 5
 SUCCESS_STATUS = 200
 # Browser-like User-Agent sent with every page request.
@@ -108,5 +110,6 @@ def live_fetch(
                 rows = list(pool.map(lambda link: fetch_one(transport, link), batch["link"]))
                 yield pd.DataFrame(rows, columns=FETCH_SCHEMA.fieldNames())
 
+    ship_package(links.sparkSession)
     distinct = links.where(F.col("link").isNotNull()).select("link").distinct()
     return distinct.mapInPandas(run, FETCH_SCHEMA)

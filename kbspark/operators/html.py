@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from kbspark.session import ship_package
+
 # Elements that never hold content.
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr "
@@ -249,6 +251,7 @@ def extract_catalog(pages: DataFrame, key: str = "page_id", html_col: str = "htm
                     out.append((page_id, *item))
             yield pd.DataFrame(out, columns=CATALOG_SCHEMA.fieldNames())
 
+    ship_package(pages.sparkSession)
     return pages.select(F.col(key).cast("long").alias(key), html_col).mapInPandas(parse, CATALOG_SCHEMA)
 
 
@@ -276,5 +279,6 @@ def extract_article_text(
     drop_class: str = DROP_CLASS,
 ) -> DataFrame:
     """Add ``text``: the article body of each page with the rating box removed; ``''`` if none."""
+    ship_package(pages.sparkSession)
     udf = article_text_column(root_tag, root_id, drop_tag, drop_class)
     return pages.withColumn("text", udf(F.col(html_col)))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from kbspark.functions.vectors import is_zero_vector
+from kbspark.session import ship_package
 
 TOP_K = 5
 SIMILARITY_THRESHOLD = 0.8
@@ -74,6 +75,7 @@ def _unit_rows(vectors: pd.Series) -> np.ndarray:
 
 def _partial_top_k(points: DataFrame, id_col: str, vector_col: str, qids, qmat, k: int) -> DataFrame:
     spark = points.sparkSession
+    ship_package(spark)
     b_ids = spark.sparkContext.broadcast(qids)
     b_mat = spark.sparkContext.broadcast(qmat)
     step = 10.0 ** (-SCORE_DECIMALS)
@@ -172,6 +174,7 @@ def similar_pairs(
     """Every ``(question_id, id, score)`` whose cosine reaches ``threshold``."""
     pts = searchable_points(points, vector_col).select(F.col(id_col).cast("long").alias(id_col), vector_col)
     spark = points.sparkSession
+    ship_package(spark)
     out = None
     for qids, qmat in _question_chunks(valid_questions(questions, dim, question_vector), question_key, question_vector, dim):
         b_ids = spark.sparkContext.broadcast(qids)

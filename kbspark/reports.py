@@ -312,10 +312,8 @@ def vector_shape(spark: SparkSession, root: str) -> DataFrame:
 
 def l2_normalize(spark: SparkSession, root: str) -> DataFrame:
     """Norm and unit vector of every ticket vector (NULL unit for zero vectors)."""
-    gold = Tables(spark, root).gold_runs
-    return gold.select(
-        "run_ts", "source_file", V.l2_norm("embeddings").alias("norm"), V.l2_normalize("embeddings").alias("unit")
-    )
+    gold = Tables(spark, root).gold_runs.select("run_ts", "source_file", "embeddings")
+    return V.with_unit_vector(gold, "embeddings").select("run_ts", "source_file", "norm", "unit")
 
 
 def assign_point_ids(spark: SparkSession, root: str) -> DataFrame:
