@@ -635,3 +635,20 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
                                F.col("source_file").alias("blob_path"))
     both = files.unionByName(passages)
     return both.select("kind", F.row_number().over(w_files).cast("int").alias("n"), "value")
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def ledger_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows that can never match a listed object, or carry bad times, or repeat."""
+    from kbspark.operators.quality import ledger_anomalies as _anomalies
+
+    return _anomalies(Tables(spark, root).ledger, list_objects(spark, root))
+
+
+def model_reply_health(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded model replies counted per model and outcome."""
+    from kbspark.operators.quality import model_reply_health as _health
+
+    return _health(Tables(spark, root).model_replies)
