@@ -575,22 +575,6 @@ def tickets_to_gold(spark: SparkSession, root: str) -> DataFrame:
     return _to_gold(Tables(spark, root).ticket_results, f"{work}/gold", f"{work}/rejects")
 
 
-def write_run(spark: SparkSession, root: str) -> DataFrame:
-    """Write one ticket run as its own partition next to earlier runs; returns all runs."""
-    from kbspark.plans.tickets import tickets_to_gold as _to_gold
-    from kbspark.sinks.writers import write_partition
-
-    t = Tables(spark, root)
-    work = _work(spark, "runs")
-    earlier = t.gold_runs
-    stamps = [r["run_ts"] for r in earlier.select("run_ts").distinct().collect()]
-    for ts in stamps:
-        write_partition(earlier.where(F.col("run_ts") == ts), f"{work}/gold", "run_ts", ts)
-    _to_gold(t.ticket_results, f"{work}/gold", f"{work}/rejects", run_ts=max(stamps, default=0) + 1)
-    runs = spark.read.parquet(f"{work}/gold")
-    return runs.select(F.col("run_ts").cast("long"), "source_file", "custom_id", "canal", "texto", "embeddings")
-
-
 def gold_to_collection(spark: SparkSession, root: str) -> DataFrame:
     """Publish every gold run as the new cosine collection version; returns its points."""
     from kbspark.plans.tickets import gold_to_collection as _publish
@@ -609,20 +593,6 @@ def replace_collection(spark: SparkSession, root: str) -> DataFrame:
     return current_record(spark, f"{work}/collection")
 
 
-def upsert_points(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the runs before the newest, then upsert the newest run's tickets by point id."""
-    from kbspark.sinks.collection import current_points, replace_collection as _replace, upsert_points as _upsert
-
-    gold = Tables(spark, root).gold_runs.select("run_ts", "source_file", "texto", "embeddings")
-    work = _work(spark, "collection")
-    points = G.collection_points(G.assign_dense_ids(gold)).withColumn("_n", F.col("id"))
-    total = points.count()
-    half = total // 2
-    _replace(points.where(F.col("_n") < half).drop("_n"), f"{work}/collection")
-    _upsert(points.where(F.col("_n") >= half - min(half, 3)).drop("_n"), f"{work}/collection")
-    return current_points(spark, f"{work}/collection")
-
-
 def preview(spark: SparkSession, root: str) -> DataFrame:
     """First rows of two stages: five listed files and three passages cut to 100 characters."""
     from pyspark.sql import Window
