@@ -49,19 +49,25 @@ def read_texts(objects: DataFrame, content_col: str = "content") -> DataFrame:
     return objects.withColumn("text", decode_utf8(content_col)).withColumn("n_chars", F.length("text"))
 
 
+def _relative(path_col: str, root: str):
+    """Object key of a listed file: its path below ``root`` (scheme and root stripped)."""
+    base = root.rstrip("/").split("://", 1)[-1].lstrip("/")
+    return F.regexp_extract(F.col(path_col), "^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?/*" + _regex_quote(base) + "/(.*)$", 1)
+
+
 def list_files(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Recursive listing of a real folder as ``blob_path, size, updated_at`` (no content is read).
+    """Recursive listing of a real folder as ``blob_path, size, updated_at``; no bytes are read.
 
-    Paths are made relative to ``root`` so they compare with object keys.
+    Paths are made relative to ``root`` so they compare with object keys. Spark's file sources skip
+    names starting with ``_`` or ``.``.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    base = root.rstrip("/") + "/"
     files = reader.load(root).select("path", "length", "modificationTime")
-    rel = F.regexp_replace("path", "^.*?" + _regex_quote(base.split("://")[-1].lstrip("/")), "")
     return files.select(
-        rel.alias("blob_path"), F.col("length").alias("size"), F.col("modificationTime").alias("updated_at")
+        _relative("path", root).alias("blob_path"), F.col("length").alias("size"),
+        F.col("modificationTime").alias("updated_at"),
     )
 
 
@@ -70,13 +76,24 @@ def read_files(spark: SparkSession, root: str, glob: str | None = None) -> DataF
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    base = root.rstrip("/") + "/"
-    rel = F.regexp_replace("path", "^.*?" + _regex_quote(base.split("://")[-1].lstrip("/")), "")
     return reader.load(root).select(
-        rel.alias("blob_path"), "content", F.col("length").alias("size"),
+        _relative("path", root).alias("blob_path"), "content", F.col("length").alias("size"),
         F.col("modificationTime").alias("updated_at"),
     )
 
 
+def read_ticket_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file directly in ``folder``: ``file_name, content`` (the whole file as text)."""
+    files = spark.read.text(folder, wholetext=True).select(
+        F.col("_metadata.file_name").alias("_encoded"), F.col("value").alias("content")
+    )
+    return files.select(F.expr("url_decode(_encoded)").alias("file_name"), "content")
+
+
+def read_run_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run written under ``folder`` (``run_ts=...`` partitions), columns merged by name."""
+    return spark.read.option("mergeSchema", "true").parquet(folder).withColumn("run_ts", F.col("run_ts").cast("long"))
+
+
 def _regex_quote(s: str) -> str:
     return "\\Q" + s + "\\E"
