@@ -1,10 +1,12 @@
 """Approximate cosine search through an inverted-file (IVF) index.
 
 Points are clustered with Spark ML's distributed k-means (cosine distance) into ``n_lists``
-lists. Each question probes its ``n_probe`` nearest centroids; candidates are found by an
-equi-join on the list id, so each question is scored only against the points of the lists it
-probes, and an exact cosine re-ranks them. The centroid matrix is broadcast; its size is
-``n_lists x dim`` and is checked. Recall grows with ``n_probe``; ``n_probe = n_lists`` is exact.
+lists and stored partitioned by list id, with a small centroid table beside them. Each question
+probes its ``n_probe`` nearest centroids; the probe table is broadcast (in chunks of a checked
+size) and joined on the list id, so the stored points are never shuffled and dynamic partition
+pruning reads only probed lists. An exact cosine re-ranks the candidates. The centroid matrix is
+``n_lists x dim`` and its size is capped. Recall grows with ``n_probe``; ``n_probe = n_lists`` is
+exact.
 """
 
 from __future__ import annotations
@@ -21,13 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, IntegerType, LongType, StructField, StructType
 
 from kbspark.functions.vectors import dot, l2_norm
-from kbspark.session import ship_package
+from kbspark.session import new_work_dir, ship_package
 from kbspark.operators.search import TOP_K, rank_candidates, searchable_points, valid_questions
 
 # Largest centroid matrix sent to executors, in bytes of float64 values.
 MAX_CENTROID_BYTES = 256 * 1024 * 1024
 # Share of lists each question probes by default.
 DEFAULT_PROBE_SHARE = 0.5
+# Largest probe table (question vectors repeated per probed list) broadcast at once, in bytes.
+MAX_PROBE_BYTES = 128 * 1024 * 1024
 
 PROBE_SCHEMA = StructType(
     [
@@ -82,6 +86,62 @@ def probe_lists(questions: DataFrame, centroids: np.ndarray, n_probe: int, vecto
     return questions.select(F.col("question_id").cast("long"), vector_col).mapInPandas(probe, PROBE_SCHEMA)
 
 
+def write_ivf_index(points: DataFrame, dim: int, target: str, n_lists: int | None = None) -> None:
+    """Build the index and store it: points partitioned by ``list_id`` and a small centroid table."""
+    spark = points.sparkSession
+    assigned, centroids = build_ivf(points, dim, n_lists)
+    assigned.write.mode("overwrite").partitionBy("list_id").parquet(f"{target}/lists")
+    rows = [(i, c.tolist()) for i, c in enumerate(centroids)]
+    spark.createDataFrame(rows, "list_id int, centroid array<double>").coalesce(1).write.mode("overwrite").parquet(
+        f"{target}/centroids"
+    )
+
+
+def read_centroids(spark, target: str) -> np.ndarray:
+    """The centroid matrix; its size was checked when the index was built."""
+    rows = spark.read.parquet(f"{target}/centroids").orderBy("list_id").collect()
+    return np.array([r["centroid"] for r in rows], dtype=np.float64)
+
+
+def search_ivf_index(
+    spark,
+    target: str,
+    questions: DataFrame,
+    dim: int,
+    k: int = TOP_K,
+    n_probe: int | None = None,
+    question_vector: str = "embedding",
+) -> DataFrame:
+    """Top-k per valid question from a stored index: ``question_id, rank, id, score``.
+
+    The probe table (questions x probed lists) is the broadcast side, in chunks of a checked byte
+    size, so the stored points are never shuffled; dynamic partition pruning skips the lists no
+    question probes.
+    """
+    centroids = read_centroids(spark, target)
+    n_probe = n_probe or max(1, int(math.ceil(len(centroids) * DEFAULT_PROBE_SHARE)))
+    qs = valid_questions(questions, dim, question_vector).select("question_id", question_vector)
+    n_q = qs.count()
+    per_chunk = max(1, MAX_PROBE_BYTES // (4 * dim * n_probe))
+    n_chunks = max(1, -(-n_q // per_chunk))
+    lists = spark.read.parquet(f"{target}/lists")
+    parts = []
+    for chunk in range(n_chunks):
+        part = qs if n_chunks == 1 else qs.where(F.pmod(F.xxhash64("question_id"), F.lit(n_chunks)) == chunk)
+        probes = probe_lists(part, centroids, n_probe, question_vector)
+        pairs = lists.join(F.broadcast(probes), on="list_id")
+        parts.append(
+            pairs.select(
+                "question_id", "id",
+                F.try_divide(dot("qv", "vector"), l2_norm("qv") * l2_norm("vector")).alias("score"),
+            )
+        )
+    candidates = parts[0]
+    for p in parts[1:]:
+        candidates = candidates.unionByName(p)
+    return rank_candidates(candidates, k)
+
+
 def ivf_top_k(
     points: DataFrame,
     questions: DataFrame,
@@ -90,14 +150,11 @@ def ivf_top_k(
     n_lists: int | None = None,
     n_probe: int | None = None,
     question_vector: str = "embedding",
+    index_dir: str | None = None,
 ) -> DataFrame:
-    """Approximate top-k per valid question: ``question_id, rank, id, score`` (exact scores)."""
-    assigned, centroids = build_ivf(points, dim, n_lists)
-    n_probe = n_probe or max(1, int(math.ceil(len(centroids) * DEFAULT_PROBE_SHARE)))
-    qs = valid_questions(questions, dim, question_vector).select("question_id", question_vector)
-    probes = probe_lists(qs, centroids, n_probe, question_vector)
-    pairs = probes.join(assigned, on="list_id")
-    scored = pairs.select(
-        "question_id", "id", F.try_divide(dot("qv", "vector"), l2_norm("qv") * l2_norm("vector")).alias("score")
-    )
-    return rank_candidates(scored, k)
+    """Build an IVF index of ``points`` (in ``index_dir``, by default a fresh shared folder) and
+    search it: approximate top-k per valid question with exact scores."""
+    spark = points.sparkSession
+    target = index_dir or new_work_dir(spark, "ivf")
+    write_ivf_index(points, dim, target, n_lists)
+    return search_ivf_index(spark, target, questions, dim, k, n_probe, question_vector)
