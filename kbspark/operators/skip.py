@@ -22,13 +22,40 @@ def keys_present(df: DataFrame, col: str, alias: str) -> DataFrame:
     return df.where(F.col(col).isNotNull()).select(F.col(col).alias(alias)).distinct()
 
 
-def unprocessed_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
+# A key with at least this many rows is treated as hot and kept out of the shuffle.
+HOT_KEY_ROWS = 1_000_000
+# Most hot keys handled by a broadcast filter; their number is bounded by rows / HOT_KEY_ROWS.
+MAX_HOT_KEYS = 10_000
+
+
+def anti_join_split_hot(left: DataFrame, done: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """``left`` rows whose ``key`` is not among ``done`` keys, with hot keys split off.
+
+    Keys holding at least ``hot_rows`` rows are found with a pre-aggregated count (one narrow
+    aggregate). Their rows never enter the join shuffle: which of them are done is a set of at
+    most ``MAX_HOT_KEYS`` values, applied as a filter. The other keys go through a plain
+    ``left_anti`` join. Without hot keys this is just the anti-join.
+    """
+    counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    hot = [r[0] for r in counts.where(F.col("_n") >= hot_rows).select(key).limit(MAX_HOT_KEYS + 1).collect()]
+    if not hot or len(hot) > MAX_HOT_KEYS:
+        return left.join(done, on=key, how="left_anti")
+    hot_done = [r[0] for r in done.where(F.col(key).isin(hot)).select(key).distinct().collect()]
+    hot_part = left.where(F.col(key).isin(hot))
+    if hot_done:
+        hot_part = hot_part.where(~F.col(key).isin(hot_done))
+    cold_part = left.where(~F.col(key).isin(hot) | F.col(key).isNull()).join(done, on=key, how="left_anti")
+    return hot_part.unionByName(cold_part)
+
+
+def unprocessed_files(files: DataFrame, ledger: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Listed files whose basename is in no ledger row, compared exactly (case-sensitive, untrimmed).
 
     All files sharing an unmatched name stay; NULL ledger names are ignored. A file whose name is in
-    the ledger is skipped even if its content changed.
+    the ledger is skipped even if its content changed. A name shared by very many objects (such as
+    a legacy export's fixed file name) is split off the join (see :func:`anti_join_split_hot`).
     """
-    return files.join(processed_names(ledger), on="file_name", how="left_anti")
+    return anti_join_split_hot(files, processed_names(ledger), "file_name", hot_rows)
 
 
 def catalog_paths(items: DataFrame) -> DataFrame:

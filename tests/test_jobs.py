@@ -132,3 +132,21 @@ def test_bronze_to_silver_once_per_name(spark, scratch_dir):
     again = A.bronze_to_silver(bronze, existing, f"{scratch_dir}/silver", f"{scratch_dir}/s2")
     assert again.count() == 0
     assert spark.read.parquet(f"{scratch_dir}/silver").count() == 2
+
+
+def test_hot_name_split_matches_plain_anti_join(spark):
+    from kbspark.operators.skip import unprocessed_files
+
+    files = spark.createDataFrame(
+        [("conteudo.txt", f"kb/legado/{i}/conteudo.txt") for i in range(40)]
+        + [("outro.txt", f"kb/legado/{i}/outro.txt") for i in range(30)]
+        + [(f"f{i}.txt", f"kb/f{i}.txt") for i in range(20)],
+        "file_name string, blob_path string",
+    )
+    for names in (["conteudo.txt", "f1.txt", None], ["f2.txt"], []):
+        led = spark.createDataFrame([(n, "sistema", "") for n in names] or [(None, None, None)],
+                                    "file_name string, classification string, processed_at string")
+        plain = {r.blob_path for r in unprocessed_files(files, led, hot_rows=10**9).collect()}
+        split = {r.blob_path for r in unprocessed_files(files, led, hot_rows=25).collect()}
+        assert plain == split
+    assert len(plain) == 90
