@@ -8,7 +8,7 @@ under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kbspark.functions import replies as R
@@ -31,6 +31,16 @@ from kbspark.sources.objects import (
     read_texts as _read_texts,
 )
 from kbspark.sources.tables import Tables
+from kbspark.functions import text as X
+from kbspark.operators import ann as ANN
+from kbspark.operators import quality as QA
+from kbspark.operators import search as Q
+from kbspark.plans import articles as PA
+from kbspark.plans import tickets as PT
+from kbspark.session import new_work_dir
+from kbspark.sinks.collection import current_record
+from kbspark.sinks.files import exists
+from kbspark.sources.ledger import read_ledger_csv
 
 
 # ---------------------------------------------------------------- listing, texts, ledger
@@ -206,9 +216,7 @@ def fetch_pages(spark: SparkSession, root: str) -> DataFrame:
 def silver_path(spark: SparkSession, root: str) -> DataFrame:
     """Silver text object name of each stored ``.html`` page."""
     pages = Tables(spark, root).bronze_objects.where(F.lower("blob_path").endswith(PAGE_SUFFIX))
-    from kbspark.functions.text import silver_path as _silver
-
-    return pages.select("blob_path", _silver("blob_path").alias("silver_path"))
+    return pages.select("blob_path", X.silver_path("blob_path").alias("silver_path"))
 
 
 def unconverted_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -363,29 +371,23 @@ def _points(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
 
 def cosine_top_k(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Exact top-k collection points per valid question by cosine similarity."""
-    from kbspark.operators.search import cosine_top_k as _top_k
-
     points, dim = _points(spark, root)
     questions = Tables(spark, root).search_questions.select("question_id", "embedding")
-    return _top_k(points, questions, dim, k)
+    return Q.cosine_top_k(points, questions, dim, k)
 
 
 def similar_pairs(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
     """Question and point pairs whose cosine reaches the threshold."""
-    from kbspark.operators.search import similar_pairs as _pairs
-
     points, dim = _points(spark, root)
     questions = Tables(spark, root).search_questions.select("question_id", "embedding")
-    return _pairs(points, questions, dim, threshold)
+    return Q.similar_pairs(points, questions, dim, threshold)
 
 
 def approx_cosine_top_k(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Approximate top-k per valid question through an inverted-file index over the collection."""
-    from kbspark.operators.ann import ivf_top_k
-
     points, dim = _points(spark, root)
     questions = Tables(spark, root).search_questions.select("question_id", "embedding")
-    return ivf_top_k(points, questions, dim, k)
+    return ANN.ivf_top_k(points, questions, dim, k)
 
 
 def ticket_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -394,8 +396,6 @@ def ticket_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     The passages of every run are encoded with the ticket encoder, and so are the questions (with
     the query instruction), so both sides share one vector space; then an exact top-k search.
     """
-    from kbspark.operators.search import cosine_top_k as _top_k
-
     t = Tables(spark, root)
     gold = t.gold_runs.select("run_ts", "source_file", "texto")
     encoded = _embed_texts(_spread(gold), "texto", "embeddings")
@@ -403,7 +403,7 @@ def ticket_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     questions = _embed_texts(
         _spread(t.search_questions.select("question_id", "text")), "text", "embedding", instruction=QUERY_INSTRUCTION
     )
-    hits = _top_k(points, questions.select("question_id", "embedding"), TICKET_DIM, k)
+    hits = Q.cosine_top_k(points, questions.select("question_id", "embedding"), TICKET_DIM, k)
     passages = points.select("id", F.col("payload").getField(G.PAYLOAD_FIELD).alias("texto"))
     return hits.join(passages, on="id").join(t.search_questions.select("question_id", F.col("text").alias("question")), on="question_id").select(
         "question_id", "question", "rank", "id", "score", "texto"
@@ -414,19 +414,15 @@ def ticket_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 
 def _work(spark: SparkSession, name: str) -> str:
-    from kbspark.session import new_work_dir
-
     return new_work_dir(spark, name)
 
 
 def crawl_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Crawl the index pages, fetch new article pages from the recorded server, store them."""
-    from kbspark.plans.articles import crawl_to_bronze as _crawl
-
     t = Tables(spark, root)
     work = _work(spark, "crawl")
     recorded = t.fetch_attempts
-    return _crawl(
+    return PA.crawl_to_bronze(
         t.index_pages, lambda links: replay_fetch(links, recorded), t.bronze_objects.select("blob_path"),
         f"{work}/bronze", f"{work}/staged-1",
     )
@@ -434,8 +430,6 @@ def crawl_to_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 def rerun_crawl(spark: SparkSession, root: str) -> DataFrame:
     """Crawl twice, as a daily schedule does; the second run retries only links that failed."""
-    from kbspark.plans.articles import crawl_to_bronze as _crawl
-
     t = Tables(spark, root)
     work = _work(spark, "recrawl")
     recorded = t.fetch_attempts
@@ -443,49 +437,41 @@ def rerun_crawl(spark: SparkSession, root: str) -> DataFrame:
     def fetch(links: DataFrame) -> DataFrame:
         return replay_fetch(links, recorded)
 
-    _crawl(t.index_pages, fetch, t.bronze_objects.select("blob_path"), f"{work}/bronze", f"{work}/staged-1")
+    PA.crawl_to_bronze(t.index_pages, fetch, t.bronze_objects.select("blob_path"), f"{work}/bronze", f"{work}/staged-1")
     stored = t.bronze_objects.select("blob_path").unionByName(spark.read.parquet(f"{work}/bronze").select("blob_path"))
-    return _crawl(t.index_pages, fetch, stored, f"{work}/bronze", f"{work}/staged-2")
+    return PA.crawl_to_bronze(t.index_pages, fetch, stored, f"{work}/bronze", f"{work}/staged-2")
 
 
 def write_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Store the crawl's fetched pages once per path; returns the bronze objects written."""
-    from kbspark.plans.articles import crawl_to_bronze as _crawl
-
     t = Tables(spark, root)
     work = _work(spark, "bronze")
     recorded = t.fetch_attempts
-    _crawl(t.index_pages, lambda links: replay_fetch(links, recorded), t.bronze_objects.select("blob_path"),
+    PA.crawl_to_bronze(t.index_pages, lambda links: replay_fetch(links, recorded), t.bronze_objects.select("blob_path"),
            f"{work}/bronze", f"{work}/staged-1")
     return spark.read.parquet(f"{work}/bronze").select("blob_path", "html", "size")
 
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Convert stored pages to article text once per silver name and store the texts."""
-    from kbspark.plans.articles import bronze_to_silver as _convert
-
     t = Tables(spark, root)
     work = _work(spark, "silver")
-    return _convert(t.bronze_objects, t.text_objects.select("blob_path"), f"{work}/silver", f"{work}/staged")
+    return PA.bronze_to_silver(t.bronze_objects, t.text_objects.select("blob_path"), f"{work}/silver", f"{work}/staged")
 
 
 def write_silver(spark: SparkSession, root: str) -> DataFrame:
     """Store converted article texts once per name, empty texts included; returns what was written."""
-    from kbspark.plans.articles import bronze_to_silver as _convert
-
     t = Tables(spark, root)
     work = _work(spark, "silver")
-    _convert(t.bronze_objects, t.text_objects.select("blob_path"), f"{work}/silver", f"{work}/staged")
+    PA.bronze_to_silver(t.bronze_objects, t.text_objects.select("blob_path"), f"{work}/silver", f"{work}/staged")
     return spark.read.parquet(f"{work}/silver").select("blob_path", "text", "source_path")
 
 
 def _enrichment_run(spark: SparkSession, root: str, retry_failed: bool = False):
-    from kbspark.plans import articles as A
-
     t = Tables(spark, root)
     work = _work(spark, "enrich")
     targets = {"warehouse": f"{work}/warehouse", "ledger": f"{work}/ledger", "staging": f"{work}/staging"}
-    run_id, staged = A.silver_to_warehouse(
+    run_id, staged = PA.silver_to_warehouse(
         t.text_objects, t.model_replies, targets["warehouse"], targets["ledger"], targets["staging"],
         base_ledger=t.ledger, retry_failed=retry_failed,
     )
@@ -494,10 +480,8 @@ def _enrichment_run(spark: SparkSession, root: str, retry_failed: bool = False):
 
 def silver_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Enrich texts not in the ledger; write the warehouse run, then the ledger rows."""
-    from kbspark.plans.articles import run_outputs
-
     _, staged, _ = _enrichment_run(spark, root)
-    return run_outputs(staged)
+    return PA.run_outputs(staged)
 
 
 def enriched_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -508,25 +492,19 @@ def enriched_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def warehouse_rows(spark: SparkSession, root: str) -> DataFrame:
     """The warehouse export of one enrichment run."""
-    from kbspark.plans.articles import warehouse_rows as _rows
-
     _, staged, _ = _enrichment_run(spark, root)
-    return _rows(staged)
+    return PA.warehouse_rows(staged)
 
 
 def ledger_rows(spark: SparkSession, root: str) -> DataFrame:
     """The ledger rows of one enrichment run, all with the run's processing time."""
-    from kbspark.plans.articles import ledger_rows as _rows
-
     _, staged, _ = _enrichment_run(spark, root)
-    return _rows(staged)
+    return PA.ledger_rows(staged)
 
 
 def append_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """The warehouse table after one enrichment run's write."""
     _, _, targets = _enrichment_run(spark, root)
-    from kbspark.sinks.files import exists
-
     if not exists(spark, targets["warehouse"]):
         return spark.createDataFrame([], "run_id string, blob_path string, file_name string, classification string, embedding_json string, text_preview string")
     wh = spark.read.parquet(targets["warehouse"])
@@ -535,8 +513,6 @@ def append_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 def append_ledger(spark: SparkSession, root: str) -> DataFrame:
     """The ledger after one enrichment run's append: every old row plus the run's rows, as text."""
-    from kbspark.sources.ledger import read_ledger_csv
-
     _, _, targets = _enrichment_run(spark, root)
     base = Tables(spark, root).ledger.select("file_name", "classification", "processed_at")
     return base.unionByName(read_ledger_csv(spark, targets["ledger"]))
@@ -544,14 +520,12 @@ def append_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts of one enrichment run: found, done, pending, blank, failed, written."""
-    from kbspark.plans.articles import stage_counts as _counts
-
     run_id, staged, targets = _enrichment_run(spark, root)
     if run_id is None:
         written = staged.limit(0)
     else:
         written = spark.read.parquet(f"{targets['warehouse']}/run_id={run_id}")
-    return _counts(list_objects(spark, root), staged, written)
+    return PA.stage_counts(list_objects(spark, root), staged, written)
 
 
 def retry_failed_enrichment(spark: SparkSession, root: str) -> DataFrame:
@@ -569,34 +543,25 @@ def retry_failed_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 def tickets_to_gold(spark: SparkSession, root: str) -> DataFrame:
     """Ticket files to one embedded gold run plus its rejects."""
-    from kbspark.plans.tickets import tickets_to_gold as _to_gold
-
     work = _work(spark, "gold")
-    return _to_gold(Tables(spark, root).ticket_results, f"{work}/gold", f"{work}/rejects")
+    return PT.tickets_to_gold(Tables(spark, root).ticket_results, f"{work}/gold", f"{work}/rejects")
 
 
 def gold_to_collection(spark: SparkSession, root: str) -> DataFrame:
     """Publish every gold run as the new cosine collection version; returns its points."""
-    from kbspark.plans.tickets import gold_to_collection as _publish
-
     work = _work(spark, "collection")
-    return _publish(Tables(spark, root).gold_runs, f"{work}/collection").select("id", "vector", "payload")
+    return PT.gold_to_collection(Tables(spark, root).gold_runs, f"{work}/collection").select("id", "vector", "payload")
 
 
 def replace_collection(spark: SparkSession, root: str) -> DataFrame:
     """The collection record after publishing the gold runs: version, size, metric and points."""
-    from kbspark.plans.tickets import gold_to_collection as _publish
-    from kbspark.sinks.collection import current_record
-
     work = _work(spark, "collection")
-    _publish(Tables(spark, root).gold_runs, f"{work}/collection")
+    PT.gold_to_collection(Tables(spark, root).gold_runs, f"{work}/collection")
     return current_record(spark, f"{work}/collection")
 
 
 def preview(spark: SparkSession, root: str) -> DataFrame:
     """First rows of two stages: five listed files and three passages cut to 100 characters."""
-    from pyspark.sql import Window
-
     files = list_objects(spark, root).orderBy("blob_path").limit(5)
     files = files.select(F.lit("file").alias("kind"), F.col("blob_path").alias("value"), "blob_path")
     w_files = Window.partitionBy("kind").orderBy("blob_path")
@@ -612,13 +577,9 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
 
 def ledger_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Ledger rows that can never match a listed object, or carry bad times, or repeat."""
-    from kbspark.operators.quality import ledger_anomalies as _anomalies
-
-    return _anomalies(Tables(spark, root).ledger, list_objects(spark, root))
+    return QA.ledger_anomalies(Tables(spark, root).ledger, list_objects(spark, root))
 
 
 def model_reply_health(spark: SparkSession, root: str) -> DataFrame:
     """Recorded model replies counted per model and outcome."""
-    from kbspark.operators.quality import model_reply_health as _health
-
-    return _health(Tables(spark, root).model_replies)
+    return QA.model_reply_health(Tables(spark, root).model_replies)
