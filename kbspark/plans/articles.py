@@ -19,7 +19,7 @@ from kbspark.operators.fetch import fetch_index
 from kbspark.operators.html import extract_article_text, extract_catalog
 from kbspark.sinks.files import exists, list_dirs, touch
 from kbspark.sinks.writers import append_ledger, append_new_objects, write_partition
-from kbspark.sources.ledger import processed_names, read_ledger_csv, typed_ledger
+from kbspark.sources.ledger import read_ledger_csv, typed_ledger
 from kbspark.sources.objects import list_objects, read_texts
 
 log = logging.getLogger(__name__)

@@ -3,7 +3,6 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from kbspark.operators.runs import CollectionValidationError, assign_dense_ids, latest_run_rows, union_runs
 from kbspark.sinks.collection import current_points, current_record, replace_collection, upsert_points
