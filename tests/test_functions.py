@@ -30,6 +30,7 @@ def test_slug_is_idempotent(spark):
 
 
 def test_blank_and_decode(spark):
+    # Made-up objects, including deliberately invalid UTF-8 bytes.
     rows = [(None,), (bytearray(b""),), (bytearray(b" \n\t"),), (bytearray(" ".encode()),),
             (bytearray("​".encode()),), (bytearray(b"\xff\xfe"),), (bytearray("﻿x\r\n".encode()),)]
     df = spark.createDataFrame(rows, "c binary").select(X.decode_utf8("c").alias("t"))

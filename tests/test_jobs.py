@@ -16,6 +16,7 @@ def label(t):
 
 
 def bucket(spark):
+    # A made-up bucket and made-up model replies; d.txt holds deliberately invalid UTF-8.
     objects = [
         ("knowledge_base/x/a.txt", bytearray("lei e legislação".encode())),
         ("knowledge_base/y/a.txt", bytearray(b"outro texto")),

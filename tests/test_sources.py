@@ -17,6 +17,7 @@ def write(path, data: bytes):
 
 def test_listing_and_texts_round_trip(spark, scratch_dir):
     bucket = f"{scratch_dir}/bucket"
+    # Made-up objects; d.txt holds deliberately invalid UTF-8.
     files = {
         "knowledge_base/x/a.txt": "olá\r\n".encode(),
         "knowledge_base/y/a.txt": "﻿bom".encode(),

@@ -1,4 +1,4 @@
-"""Every report that has reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every report that has a DuckDB cross-check query returns the same rows over the same tables."""
 
 from pathlib import Path
 
@@ -15,7 +15,7 @@ REPORT_NAMES = {"text_prefix": "text_prefix_report"}
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
-def test_report_matches_reference_sql(spark, data_root, scale, sql_file):
+def test_report_matches_duckdb_sql(spark, data_root, scale, sql_file):
     root = data_root / scale
     report = getattr(reports, REPORT_NAMES.get(sql_file.stem, sql_file.stem))
     df = report(spark, str(root))
