@@ -104,10 +104,13 @@ def enrich_documents(texts: DataFrame, replies: DataFrame, dim: int = FALLBACK_D
     reply without a non-empty vector is a failure (``dim`` zeros). Blank texts get the defaults
     with no model call and no error.
 
-    Replies are joined once (left join on ``blob_path``), so each text meets each model's reply
-    exactly once however many sinks read the result afterwards - as long as the result is staged.
+    Replies are first cut down to the texts' paths (a semi-join on the narrow path column, so an
+    incremental run aggregates only the replies it needs), then joined once (left join on
+    ``blob_path``): each text meets each model's reply exactly once however many sinks read the
+    result afterwards - as long as the result is staged.
     """
-    joined = texts.join(reply_results(replies), on="blob_path", how="left")
+    wanted = replies.join(texts.select("blob_path"), on="blob_path", how="left_semi")
+    joined = texts.join(reply_results(wanted), on="blob_path", how="left")
     blank = is_blank("text")
     c_ok = F.coalesce(F.col("classifier_ok"), F.lit(False))
     vec = F.col("embedder_vector")
