@@ -240,7 +240,9 @@ def silver_to_warehouse(
     if exists(spark, f"{run_path}/_SUCCESS"):
         staged = spark.read.parquet(run_path)
     else:
-        processed_at = dt.datetime.now(dt.timezone.utc)
+        # Millisecond precision, the precision of the ledger's text form, so it reads back exactly.
+        now = dt.datetime.now(dt.timezone.utc)
+        processed_at = now.replace(microsecond=now.microsecond // 1000 * 1000)
         ledger = typed_ledger(read_ledger_sources(spark, base_ledger, ledger_target))
         staged = stage_enrichment(objects, replies, ledger, staging_root, run_id, processed_at)
     if staged.limit(1).count() == 0:

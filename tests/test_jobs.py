@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kbspark.plans import articles as A
-from kbspark.sources.ledger import read_ledger_csv
+from kbspark.sources.ledger import read_ledger, read_ledger_csv
 
 EMB = json.dumps({"embedding": {"values": [0.5, -0.25]}})
 
@@ -82,7 +82,11 @@ def test_run_results_and_second_run_adds_nothing(spark, scratch_dir):
     assert again is None and staged2.count() == 0
     wh = spark.read.parquet(f"{scratch_dir}/wh")
     assert wh.count() == len(rows) and wh.select("blob_path").distinct().count() == len(rows)
-    assert read_ledger_csv(spark, f"{scratch_dir}/ledger").count() == len(rows)
+    ledger_text = read_ledger_csv(spark, f"{scratch_dir}/ledger")
+    assert ledger_text.count() == len(rows)
+    assert ledger_text.where(~F.col("processed_at").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}[+-]\d\d:\d\d$")).count() == 0
+    typed = {r.processed_at for r in read_ledger(spark, f"{scratch_dir}/ledger").collect()}
+    assert typed == {next(iter(rows.values())).processed_at}
     preview = wh.where(F.col("blob_path") == "knowledge_base/x/a.txt").first()
     assert json.loads(preview.embedding_json) == [0.5, -0.25]
 
