@@ -168,7 +168,7 @@ def enrich_documents(spark: SparkSession, root: str) -> DataFrame:
 def extract_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Catalog items of index pages that answered 200, in page order."""
     pages = Tables(spark, root).index_pages.where(F.col("status") == 200).select("page_id", "html")
-    return _catalog(_spread(pages))
+    return _catalog(PA.spread(pages))
 
 
 def fetch_index(spark: SparkSession, root: str) -> DataFrame:
@@ -236,7 +236,7 @@ def first_per_key(spark: SparkSession, root: str) -> DataFrame:
 def extract_article_text(spark: SparkSession, root: str) -> DataFrame:
     """Article body text of every stored page."""
     pages = Tables(spark, root).bronze_objects.select("blob_path", "html")
-    return _article_text(_spread(pages)).select("blob_path", "text")
+    return _article_text(PA.spread(pages)).select("blob_path", "text")
 
 
 # ---------------------------------------------------------------- tickets
@@ -276,19 +276,19 @@ def text_stats(spark: SparkSession, root: str) -> DataFrame:
 def embed_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Accepted passages with their ticket-encoder vectors."""
     acc = T.accepted_tickets(Tables(spark, root).ticket_results).select("source_file", "texto")
-    return _embed_texts(_spread(acc), "texto", "embeddings")
+    return _embed_texts(PA.spread(acc), "texto", "embeddings")
 
 
 def embed_texts(spark: SparkSession, root: str) -> DataFrame:
     """Search question texts encoded with the ticket encoder, as the embedding endpoint does."""
     qs = Tables(spark, root).search_questions.select("question_id", "text")
-    return _embed_texts(_spread(qs), "text", "vector").select("question_id", "vector")
+    return _embed_texts(PA.spread(qs), "text", "vector").select("question_id", "vector")
 
 
 def embed_questions(spark: SparkSession, root: str) -> DataFrame:
     """Search questions encoded for retrieval, with the query instruction before each text."""
     qs = Tables(spark, root).search_questions.select("question_id", "text")
-    return _embed_texts(_spread(qs), "text", "vector", instruction=QUERY_INSTRUCTION).select("question_id", "vector")
+    return _embed_texts(PA.spread(qs), "text", "vector", instruction=QUERY_INSTRUCTION).select("question_id", "vector")
 
 
 # ---------------------------------------------------------------- gold runs and collection
@@ -341,21 +341,6 @@ def vector_json(spark: SparkSession, root: str) -> DataFrame:
     return embed_documents(spark, root).select("blob_path", R.vector_json("embedding").alias("embedding_json"))
 
 
-# ---------------------------------------------------------------- helpers
-
-
-def _spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before a Python stage when the input has too few partitions.
-
-    A large input already arrives in many file splits, so this adds no shuffle at scale.
-    """
-    spark = df.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
-
-
 # ---------------------------------------------------------------- search
 
 
@@ -398,10 +383,10 @@ def ticket_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """
     t = Tables(spark, root)
     gold = t.gold_runs.select("run_ts", "source_file", "texto")
-    encoded = _embed_texts(_spread(gold), "texto", "embeddings")
+    encoded = _embed_texts(PA.spread(gold), "texto", "embeddings")
     points = G.collection_points(G.assign_dense_ids(encoded))
     questions = _embed_texts(
-        _spread(t.search_questions.select("question_id", "text")), "text", "embedding", instruction=QUERY_INSTRUCTION
+        PA.spread(t.search_questions.select("question_id", "text")), "text", "embedding", instruction=QUERY_INSTRUCTION
     )
     hits = Q.cosine_top_k(points, questions.select("question_id", "embedding"), TICKET_DIM, k)
     passages = points.select("id", F.col("payload").getField(G.PAYLOAD_FIELD).alias("texto"))
