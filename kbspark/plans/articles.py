@@ -17,6 +17,7 @@ from kbspark.operators import enrich as E
 from kbspark.operators import skip as S
 from kbspark.operators.fetch import fetch_index
 from kbspark.operators.html import extract_article_text, extract_catalog
+from kbspark.operators.models import call_models
 from kbspark.sinks.files import exists, list_dirs, touch
 from kbspark.sinks.writers import append_ledger, append_new_objects, write_partition
 from kbspark.sources.ledger import read_ledger_csv, typed_ledger
@@ -148,11 +149,25 @@ def pending_texts(objects: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def stage_enrichment(
-    objects: DataFrame, replies: DataFrame, ledger: DataFrame, staging_root: str, run_id: str, processed_at: dt.datetime
+    objects: DataFrame,
+    replies: DataFrame | None,
+    ledger: DataFrame,
+    staging_root: str,
+    run_id: str,
+    processed_at: dt.datetime,
+    backends: tuple | None = None,
 ) -> DataFrame:
-    """Enrich pending texts once and write them under ``staging_root/staged/run_id=...``."""
+    """Enrich pending texts once and write them under ``staging_root/staged/run_id=...``.
+
+    Results come from recorded ``replies``, or from live ``backends`` (a classifier factory and
+    an embedder factory, see :func:`kbspark.operators.models.call_models`).
+    """
     spark = objects.sparkSession
-    enriched = E.enrich_documents(pending_texts(objects, ledger), replies)
+    pending = pending_texts(objects, ledger)
+    if backends is not None:
+        enriched = call_models(spread(pending), *backends)
+    else:
+        enriched = E.enrich_documents(pending, replies)
     path = f"{staging_root}/{STAGED}/run_id={run_id}"
     enriched.withColumn("processed_at", F.lit(processed_at).cast("timestamp")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -215,6 +230,7 @@ def silver_to_warehouse(
     run_id: str | None = None,
     retry_failed: bool = False,
     hook: Hook | None = None,
+    backends: tuple | None = None,
 ) -> tuple[str | None, DataFrame]:
     """Classify and embed texts not in the ledger, write the warehouse run, then append the ledger.
 
@@ -224,6 +240,8 @@ def silver_to_warehouse(
     append is idempotent per run id, so a restart leaves exactly one copy of each row. With
     ``retry_failed``, rows whose model call failed go to neither sink and stay pending. A given
     ``run_id`` that is already staged is finished (or left alone when done) instead of redone.
+    Pass ``backends=(classifier_factory, embedder_factory)`` to call live models instead of
+    replaying ``replies``.
 
     Returns ``(run_id, staged rows)``; ``run_id`` is None when nothing was pending.
     """
@@ -244,7 +262,7 @@ def silver_to_warehouse(
         now = dt.datetime.now(dt.timezone.utc)
         processed_at = now.replace(microsecond=now.microsecond // 1000 * 1000)
         ledger = typed_ledger(read_ledger_sources(spark, base_ledger, ledger_target))
-        staged = stage_enrichment(objects, replies, ledger, staging_root, run_id, processed_at)
+        staged = stage_enrichment(objects, replies, ledger, staging_root, run_id, processed_at, backends)
     if staged.limit(1).count() == 0:
         log.info("nothing pending; no writes")
         touch(spark, f"{run_path}/{RUN_DONE}")

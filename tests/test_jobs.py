@@ -1,6 +1,9 @@
 """End-to-end jobs on small made-up buckets written to a scratch folder."""
 
+import functools
 import json
+import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,3 +158,49 @@ def test_hot_name_split_matches_plain_anti_join(spark):
         split = {r.blob_path for r in unprocessed_files(files, led, hot_rows=25).collect()}
         assert plain == split
     assert len(plain) == 90
+
+
+class LoggingClassifier:
+    """Made-up classifier that records every text it is sent in a log file."""
+
+    def __init__(self, log_dir):
+        self.path = f"{log_dir}/classifier-{os.getpid()}-{uuid.uuid4().hex}.log"
+
+    def classify(self, prompts):
+        with open(self.path, "a", encoding="utf-8") as f:
+            for p in prompts:
+                f.write(p.split("Texto: ", 1)[1].replace("\n", " ") + "\n")
+        return ["legislacao" if "legisla" in p else "sistema" for p in prompts]
+
+
+class LoggingEmbedder:
+    """Made-up embedder that records every text it is sent in a log file."""
+
+    def __init__(self, log_dir):
+        self.path = f"{log_dir}/embedder-{os.getpid()}-{uuid.uuid4().hex}.log"
+
+    def embed(self, texts):
+        with open(self.path, "a", encoding="utf-8") as f:
+            for t in texts:
+                f.write(t.replace("\n", " ") + "\n")
+        return [[1.0, float(len(t))] for t in texts]
+
+
+def test_live_backends_see_each_text_once(spark, scratch_dir):
+    logs = f"{scratch_dir}/calls"
+    os.makedirs(logs)
+    o, _ = bucket(spark)
+    backends = (functools.partial(LoggingClassifier, logs), functools.partial(LoggingEmbedder, logs))
+    run_id, staged = A.silver_to_warehouse(o, None, f"{scratch_dir}/wh", f"{scratch_dir}/ledger", f"{scratch_dir}/st",
+                                           base_ledger=ledger(spark, []), backends=backends)
+    calls = {"classifier": [], "embedder": []}
+    for name in os.listdir(logs):
+        with open(f"{logs}/{name}", encoding="utf-8") as f:
+            calls[name.split("-")[0]].extend(f.read().splitlines())
+    non_blank = ["lei e legislação", "outro texto", "sistema", "falha"]
+    assert sorted(calls["classifier"]) == sorted(non_blank)
+    assert sorted(calls["embedder"]) == sorted(non_blank)
+    rows = {r.blob_path: r for r in staged.collect()}
+    assert rows["knowledge_base/x/a.txt"].classification == "legislacao"
+    assert rows["knowledge_base/empty.txt"].embedding == [0.0] * 768
+    assert spark.read.parquet(f"{scratch_dir}/wh").count() == 6
