@@ -106,6 +106,8 @@ def test_resume_after_stop_leaves_one_copy(spark, scratch_dir, stop_at):
 
     with pytest.raises(Stop):
         run(spark, scratch_dir, [], hook=hook)
+    if stop_at != "before_ledger":
+        assert read_ledger_csv(spark, f"{scratch_dir}/ledger").count() == 0  # the ledger is untouched
     staged_runs = A.unfinished_runs(spark, f"{scratch_dir}/staging")
     assert len(staged_runs) == 1
     again, _ = run(spark, scratch_dir, [])
