@@ -19,3 +19,39 @@ def test_batch_size_does_not_change_vectors(spark):
     a = {r.id: r.vector for r in embed_texts(df.repartition(1), batch_size=8).collect()}
     b = {r.id: r.vector for r in embed_texts(df.repartition(5), batch_size=3).collect()}
     assert a == b
+
+
+def test_encoder_laws_on_tables(spark, data_root):
+    from kbspark import reports
+
+    root = str(data_root / "sf0.01")
+    for name, key in [("embed_texts", "question_id"), ("embed_questions", "question_id"), ("embed_corpus", "source_file")]:
+        df = getattr(reports, name)(spark, root)
+        col = "embeddings" if name == "embed_corpus" else "vector"
+        rows = df.collect()
+        assert len({len(r[col]) for r in rows}) == 1 and len(rows[0][col]) == 1024
+        assert all(abs(np.linalg.norm(np.asarray(r[col], dtype=np.float64)) - 1.0) < 1e-3 for r in rows)
+        assert len({r[key] for r in rows}) == len(rows)
+
+
+def test_ticket_search_matches_brute_force(spark, data_root):
+    import duckdb
+
+    from kbspark import reports
+    from kbspark.operators.encoders import QUERY_INSTRUCTION
+
+    root = data_root / "sf0.01"
+    got = {}
+    for r in reports.ticket_search(spark, str(root)).collect():
+        got.setdefault(r.question_id, []).append((r.rank, r.id))
+    got = {q: [i for _, i in sorted(v)] for q, v in got.items()}
+    con = duckdb.connect()
+    passages = con.execute(f"SELECT texto FROM '{root}/gold_runs.parquet' ORDER BY run_ts, source_file").fetchall()
+    questions = con.execute(f"SELECT question_id, text FROM '{root}/search_questions.parquet'").fetchall()
+    enc = HashingEncoder()
+    p = enc.encode([t for (t,) in passages]).astype(np.float64)
+    q = enc.encode([QUERY_INSTRUCTION + t for _, t in questions]).astype(np.float64)
+    scores = (q / np.linalg.norm(q, axis=1, keepdims=True)) @ (p / np.linalg.norm(p, axis=1, keepdims=True)).T
+    for (qid, _), row in zip(questions, scores):
+        order = sorted(range(len(row)), key=lambda i: (-round(float(row[i]), 6), i))[:5]
+        assert got[qid] == order
