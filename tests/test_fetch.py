@@ -55,3 +55,26 @@ def test_live_fetch_matches_replay(spark):
     recorded = spark.createDataFrame(recorded_rows(), "link string, attempt int, status int, body string")
     replay = {r.link: (r.attempts, r.status, r.ok, r.html) for r in replay_fetch(links, recorded).collect()}
     assert live == replay
+
+
+def test_fetch_pages_matches_python_replay_on_tables(spark, data_root):
+    from kbspark import reports
+
+    for scale in ["sf0.01", "sf0.1", "odd"]:
+        root = str(data_root / scale)
+        links = {r.link for r in reports.extract_catalog(spark, root).collect() if r.link is not None}
+        answers = {}
+        for r in spark.read.parquet(f"{root}/fetch_attempts.parquet").collect():
+            answers[(r.link, r.attempt)] = (r.status, r.body)
+        want = {}
+        for link in links:
+            attempts, status, ok, body = 5, None, False, None
+            for i in range(1, 6):
+                if (link, i) in answers:
+                    status, text = answers[(link, i)]
+                    if status == 200:
+                        attempts, ok, body = i, True, text
+                        break
+            want[link] = (attempts, status, ok, body)
+        got = {r.link: (r.attempts, r.status, r.ok, r.html) for r in reports.fetch_pages(spark, root).collect()}
+        assert got == want, scale

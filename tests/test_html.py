@@ -59,3 +59,33 @@ def test_catalog_items():
 def test_catalog_missing_ancestor_is_null():
     rows = catalog_items('<li class="Article"><a href="/x">t</a></li>')
     assert rows == [(0, None, None, "t", "/x")]
+
+
+def regex_catalog_links(page: str):
+    """Independent scan of a generated index page: links of Article items, in order."""
+    import html as h
+    import re
+
+    out = []
+    for m in re.finditer(r'<li\s+class="([^"]*)"[^>]*>', page, re.I):
+        if "Article" not in m.group(1).split():
+            continue
+        end = page.find("</li>", m.end())
+        body = page[m.end(): end if end >= 0 else len(page)]
+        a = re.search(r"<a\b([^>]*)>", body, re.I)
+        href = re.search(r'href="([^"]*)"', a.group(1), re.I) if a else None
+        out.append(h.unescape(href.group(1)) if href else None)
+    return out
+
+
+def test_catalog_matches_regex_scan_on_tables(spark, data_root):
+    from kbspark import reports
+
+    for scale in ["sf0.01", "sf0.1", "odd"]:
+        root = data_root / scale
+        pages = {r.page_id: r.html for r in spark.read.parquet(str(root / "index_pages.parquet")).where("status = 200").collect()}
+        got = {}
+        for r in reports.extract_catalog(spark, str(root)).orderBy("page_id", "pos").collect():
+            got.setdefault(r.page_id, []).append(r.link)
+        for page_id, page in pages.items():
+            assert got.get(page_id, []) == regex_catalog_links(page), (scale, page_id)
