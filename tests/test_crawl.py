@@ -46,3 +46,31 @@ def test_cap_before_and_after_skip(spark, scratch_dir):
                             f"{scratch_dir}/b2", f"{scratch_dir}/s3")
     assert again.count() == 0
     assert spark.read.parquet(f"{scratch_dir}/b2").count() == 2
+
+
+def test_crawl_matches_python_version_on_tables(spark, data_root):
+    from kbspark import reports
+
+    for scale in ["sf0.01", "odd"]:
+        root = str(data_root / scale)
+        items = reports.extract_catalog(spark, root).orderBy("page_id", "pos").collect()
+        stored = {r.blob_path for r in spark.read.parquet(f"{root}/bronze_objects.parquet").select("blob_path").collect()}
+        answers = {(r.link, r.attempt): (r.status, r.body) for r in spark.read.parquet(f"{root}/fetch_attempts.parquet").collect()}
+        want = {}
+        for it in items:
+            if it.link is None:
+                continue
+            path = f"bronze/{slug(it.link)}/{slug(it.link)}.html"
+            if path in stored or path in want:
+                continue
+            attempts, status, ok, body = 5, None, False, None
+            for i in range(1, 6):
+                if (it.link, i) in answers:
+                    status, text = answers[(it.link, i)]
+                    if status == 200:
+                        attempts, ok, body = i, True, text
+                        break
+            want[path] = (it.link, it.main_cat, it.sub_cat, it.title, attempts, status, ok, body)
+        got = {r.bronze_path: (r.link, r.main_cat, r.sub_cat, r.title, r.attempts, r.status, r.stored, r.html)
+               for r in reports.crawl_to_bronze(spark, root).collect()}
+        assert got == want, scale
