@@ -206,3 +206,23 @@ def test_live_backends_see_each_text_once(spark, scratch_dir):
     assert rows["knowledge_base/x/a.txt"].classification == "legislacao"
     assert rows["knowledge_base/empty.txt"].embedding == [0.0] * 768
     assert spark.read.parquet(f"{scratch_dir}/wh").count() == 6
+
+
+def test_bronze_to_silver_matches_python_version_on_tables(spark, data_root):
+    from kbspark import reports
+    from kbspark.operators.html import article_text
+
+    for scale in ["sf0.01", "odd"]:
+        root = str(data_root / scale)
+        bronze = {r.blob_path: r.html for r in spark.read.parquet(f"{root}/bronze_objects.parquet").collect()}
+        existing = {r.blob_path for r in spark.read.parquet(f"{root}/text_objects.parquet").select("blob_path").collect()}
+        want = {}
+        for path in sorted(bronze):
+            if not (path.startswith("bronze") and path.lower().endswith(".html")):
+                continue
+            silver = "silver/" + path[:-5].split("/")[-1] + ".txt"
+            if silver in existing or silver in want:
+                continue
+            want[silver] = (path, article_text(bronze[path]))
+        got = {r.silver_path: (r.blob_path, r.text) for r in reports.bronze_to_silver(spark, root).collect()}
+        assert got == want, scale
