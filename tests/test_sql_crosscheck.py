@@ -9,7 +9,7 @@ from kbspark.compare import diff
 from tests.conftest import duck_views
 
 SQL_DIR = Path(reports.__file__).parent / "sql"
-SQL_FILES = sorted(SQL_DIR.glob("*.sql"))
+SQL_FILES = sorted(p for p in SQL_DIR.glob("*.sql") if p.stem != "accepted_ticket_passages")
 REPORT_NAMES = {"text_prefix": "text_prefix_report"}
 
 
@@ -25,3 +25,13 @@ def test_report_matches_duckdb_sql(spark, data_root, scale, sql_file):
     want = [dict(zip(cols, r)) for r in res.fetchall()]
     assert sorted(df.columns) == sorted(cols)
     assert diff(got, want, df.columns) is None
+
+
+def test_gold_run_passages_match_sql(spark, data_root):
+    root = data_root / "sf0.01"
+    df = reports.tickets_to_gold(spark, str(root)).select("source_file", "custom_id", "canal", "texto")
+    got = [r.asDict() for r in df.collect()]
+    res = duck_views(root).execute((SQL_DIR / "accepted_ticket_passages.sql").read_text(encoding="utf-8"))
+    cols = [d[0] for d in res.description]
+    want = [dict(zip(cols, r)) for r in res.fetchall()]
+    assert diff(got, want, df.columns) is None
