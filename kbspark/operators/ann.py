@@ -24,6 +24,7 @@ from pyspark.sql.types import ArrayType, FloatType, IntegerType, LongType, Struc
 
 from kbspark.functions.vectors import dot, l2_norm
 from kbspark.session import new_work_dir, ship_package
+from kbspark.sinks.files import exists
 from kbspark.operators.search import TOP_K, rank_candidates, searchable_points, valid_questions
 
 # Largest centroid matrix sent to executors, in bytes of float64 values.
@@ -152,9 +153,13 @@ def ivf_top_k(
     question_vector: str = "embedding",
     index_dir: str | None = None,
 ) -> DataFrame:
-    """Build an IVF index of ``points`` (in ``index_dir``, by default a fresh shared folder) and
-    search it: approximate top-k per valid question with exact scores."""
+    """Search an IVF index of ``points``: approximate top-k per valid question with exact scores.
+
+    An index already complete in ``index_dir`` (for example one built per collection version) is
+    searched as is; otherwise one is built there, or in a fresh shared folder.
+    """
     spark = points.sparkSession
     target = index_dir or new_work_dir(spark, "ivf")
-    write_ivf_index(points, dim, target, n_lists)
+    if not (exists(spark, f"{target}/lists/_SUCCESS") and exists(spark, f"{target}/centroids/_SUCCESS")):
+        write_ivf_index(points, dim, target, n_lists)
     return search_ivf_index(spark, target, questions, dim, k, n_probe, question_vector)

@@ -1,5 +1,7 @@
 """Exact and approximate cosine search against a brute-force NumPy answer on made-up vectors."""
 
+import os
+
 import numpy as np
 
 from kbspark.operators.ann import ivf_top_k
@@ -71,3 +73,12 @@ def test_ivf_recall(spark):
         got.setdefault(r.question_id, set()).add(r.id)
     recall = np.mean([len(got.get(q, set()) & set(ids)) / len(ids) for q, ids in exact.items()])
     assert recall >= 0.9
+
+
+def test_ivf_index_is_reused(spark, scratch_dir):
+    points, qs, pdf, qdf = make(spark, n=200, nq=5)
+    first = {(r.question_id, r.id) for r in ivf_top_k(pdf, qdf, dim=16, k=5, index_dir=f"{scratch_dir}/ix").collect()}
+    mtime = os.path.getmtime(f"{scratch_dir}/ix/centroids/_SUCCESS")
+    again = {(r.question_id, r.id) for r in ivf_top_k(pdf, qdf, dim=16, k=5, index_dir=f"{scratch_dir}/ix").collect()}
+    assert first == again
+    assert os.path.getmtime(f"{scratch_dir}/ix/centroids/_SUCCESS") == mtime
