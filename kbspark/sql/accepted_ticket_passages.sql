@@ -20,7 +20,7 @@ fields AS (
     CASE WHEN parsed THEN json_extract(arguments, '$.roteiro_resolucao') END AS r,
     CASE WHEN parsed THEN json_extract(arguments, '$.status_resolucao') END AS s
   FROM parsed),
-judged AS (
+checked AS (
   SELECT *,
     ok AND arguments IS NOT NULL AND parsed AND q IS NOT NULL AND a IS NOT NULL AND g IS NOT NULL AND r IS NOT NULL AND s IS NOT NULL AS well_formed,
     list_bool_and(list_transform([q, a, g, r, s], lambda v: NOT (
@@ -34,7 +34,7 @@ judged AS (
 assessed AS (
   SELECT *, well_formed AND coalesce(filled, false) AS is_complete,
     CASE WHEN NOT well_formed THEN 'malformed' WHEN NOT coalesce(filled, false) THEN 'incomplete' END AS reason
-  FROM judged),
+  FROM checked),
 rendered AS (
   SELECT *,
     CASE WHEN is_complete THEN
