@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kbspark.llm import contamination, line_dedup, line_labels, quality_score, toxicity
+from kbspark.llm import contamination, id_files, line_dedup, line_labels, near_duplicates, packing, passages, personal_data, quality_score, toxicity
 from kbspark.llm.samples import fold
-from kbspark.session import ship_package
+from kbspark.session import new_work_dir, ship_package
 from kbspark.sources.tables import read_table
 
 
@@ -15,6 +17,19 @@ def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "documents")
 
 
+def byte_tokenizer() -> str:
+    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents as token-id files, read them back and report each document's ids."""
+    docs = _documents(spark, tables)
+    path = new_work_dir(spark, "token-ids")
+    id_files.write_ids(docs, path, byte_tokenizer())
+    return id_files.id_checksums(spark, path)
+
+
 def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """The chance that each document is good, learnt from four fifths of the labels."""
     docs = _documents(spark, tables)
@@ -49,3 +64,23 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """What each document shares with the benchmark, by windows of ten words."""
     docs = _documents(spark, tables)
     return contamination.contamination_report(docs, contamination.benchmark_hits(spark, read_table(spark, tables, "benchmark"), 10))
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The length bucket and the batch of each document."""
+    return packing.pack(_documents(spark, tables), byte_tokenizer())
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document holds personal data."""
+    return personal_data.personal_data_report(personal_data.find_personal_data(read_table(spark, tables, "documents")))
+
+
+def near_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:
+    """The near-duplicate component of each document, by runs of four words."""
+    return near_duplicates.near_duplicates(_documents(spark, tables))
+
+
+def repeated_passages_removed(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document without the passages of 20 or more words that stand earlier in the corpus."""
+    return passages.passage_report(_documents(spark, tables))
