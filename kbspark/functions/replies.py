@@ -33,9 +33,17 @@ def parse_json(body: Column | str) -> Column:
 
 
 def is_json_object(body: Column | str) -> Column:
-    """True iff the text is valid JSON whose top level is an object."""
+    """True iff the whole text is one JSON object; false for NULL.
+
+    The parser stops at the end of the first document, so text after it is found by wrapping: only a
+    single document is both the one element of an array and the one value of an object. Objects that
+    repeat a key do not parse.
+    """
     b = _col(body)
-    return parse_json(b).isNotNull() & b.rlike("^[ \\t\\n\\r]*\\{")
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))), "$", "array<variant>")
+    value = F.try_parse_json(F.concat(F.lit('{"value":'), b, F.lit("}")))
+    one = (F.size(elements) == 1) & value.isNotNull() & b.rlike("^[ \\t\\n\\r]*\\{")
+    return F.coalesce(one, F.lit(False))
 
 
 def zero_vector(dim: int = FALLBACK_DIM) -> Column:

@@ -40,8 +40,3 @@ def with_unit_vector(df: DataFrame, vector_col: str, norm_col: str = "norm", uni
 
 def is_zero_vector(a: Column | str) -> Column:
     return ~F.exists(_col(a), lambda x: x != 0)
-
-
-def cosine(a: Column | str, b: Column | str) -> Column:
-    """Cosine similarity in double; NULL when either vector is zero."""
-    return F.try_divide(dot(a, b), l2_norm(a) * l2_norm(b))

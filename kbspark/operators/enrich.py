@@ -16,12 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kbspark.functions.replies import DEFAULT_LABEL, FALLBACK_DIM, normalize_label, zero_vector
+from kbspark.functions.replies import DEFAULT_LABEL, FALLBACK_DIM, is_json_object, normalize_label, zero_vector
 from kbspark.functions.text import is_blank, strip_whitespace
 
 CLASSIFIER = "classifier"
 EMBEDDER = "embedder"
-_JSON_OBJECT_START = "^[ \\t\\n\\r]*\\{"
 
 
 def _reply_order() -> Column:
@@ -70,8 +69,7 @@ def reply_results(replies: DataFrame) -> DataFrame:
     c_ok = (
         F.col("classifier_answered")
         & F.coalesce(F.col("classifier_status") == 200, F.lit(False))
-        & F.col("_cv").isNotNull()
-        & F.coalesce(F.col("classifier_body").rlike(_JSON_OBJECT_START), F.lit(False))
+        & is_json_object("classifier_body")
     )
     candidates = F.try_variant_get("_cv", "$.candidates", "array<variant>")
     answer = F.try_variant_get("_cv", "$.candidates[0].content.parts[0].text", "string")
@@ -83,8 +81,7 @@ def reply_results(replies: DataFrame) -> DataFrame:
     e_ok = (
         F.col("embedder_answered")
         & F.coalesce(F.col("embedder_status") == 200, F.lit(False))
-        & F.col("_ev").isNotNull()
-        & F.coalesce(F.col("embedder_body").rlike(_JSON_OBJECT_START), F.lit(False))
+        & is_json_object("embedder_body")
         & F.coalesce(F.size(values) > 0, F.lit(False))
     )
     return parsed.select(

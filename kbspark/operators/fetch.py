@@ -23,11 +23,6 @@ from kbspark.session import ship_package
 
 MAX_ATTEMPTS = 5
 SUCCESS_STATUS = 200
-# Browser-like User-Agent sent with every page request.
-USER_AGENT = (
-    "Mozilla/5.0 (Windows NT 10.0; Win64; x64) AppleWebKit/537.36 (KHTML, like Gecko) "
-    "Chrome/58.0.3029.110 Safari/537.3"
-)
 
 FETCH_SCHEMA = StructType(
     [
@@ -79,12 +74,13 @@ def live_fetch(
     max_attempts: int = MAX_ATTEMPTS,
     concurrency: int = 8,
     backoff_seconds: float = 0.0,
+    tasks: int = 16,
 ) -> DataFrame:
     """Fetch each distinct link through ``transport_factory()`` on executors.
 
     The transport maps a link to ``(status, body)``; an exception counts as an attempt with no
-    answer. Each task opens one transport and runs at most ``concurrency`` requests at a time, so
-    the cluster-wide limit is ``partitions x concurrency``. Fetches are side effects and may repeat
+    answer. The links are dealt over ``tasks`` tasks. Each opens one transport and runs at most
+    ``concurrency`` requests at a time, so the cluster-wide limit is ``tasks x concurrency``. Fetches are side effects and may repeat
     if Spark retries a task: stage the result before writing it anywhere.
     """
 
@@ -112,4 +108,4 @@ def live_fetch(
 
     ship_package(links.sparkSession)
     distinct = links.where(F.col("link").isNotNull()).select("link").distinct()
-    return distinct.mapInPandas(run, FETCH_SCHEMA)
+    return distinct.repartition(tasks).mapInPandas(run, FETCH_SCHEMA)

@@ -24,15 +24,10 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from kbspark.session import ship_package
 
-# Elements that never hold content.
-VOID_ELEMENTS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr "
-    "basefont bgsound command frame image isindex keygen menuitem nextid spacer".split()
-)
+# The void elements of the HTML standard: they have no end tag and hold no content.
+VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not page text.
-NON_TEXT_ELEMENTS = frozenset({"script", "style", "template"})
-# Elements inside which white space is kept as is.
-PRESERVE_WHITESPACE = frozenset({"pre", "textarea"})
+NON_TEXT_ELEMENTS = frozenset({"script", "style"})
 ASCII_WHITESPACE = " \t\n\r\f"
 
 # Default selectors of the help centre.
@@ -94,7 +89,6 @@ class _TreeBuilder(HTMLParser):
         self.root = Element("#document", {}, None)
         self.open: list[Element] = [self.root]
         self.pending: list[str] = []
-        self.preserve = 0
 
     def _flush(self) -> None:
         if not self.pending:
@@ -104,7 +98,7 @@ class _TreeBuilder(HTMLParser):
         current = self.open[-1]
         if current.tag in NON_TEXT_ELEMENTS:
             return
-        if not self.preserve and not data.strip(ASCII_WHITESPACE):
+        if not data.strip(ASCII_WHITESPACE):
             data = "\n" if "\n" in data else " "
         current.children.append(data)
 
@@ -119,8 +113,6 @@ class _TreeBuilder(HTMLParser):
         el = self._element(tag, attrs)
         if tag not in VOID_ELEMENTS:
             self.open.append(el)
-            if tag in PRESERVE_WHITESPACE:
-                self.preserve += 1
 
     def handle_startendtag(self, tag, attrs):
         self._element(tag, attrs)
@@ -129,9 +121,6 @@ class _TreeBuilder(HTMLParser):
         self._flush()
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag == tag:
-                for el in self.open[i:]:
-                    if el.tag in PRESERVE_WHITESPACE:
-                        self.preserve -= 1
                 del self.open[i:]
                 return
 

@@ -48,6 +48,24 @@ def label_from_answer(answer: str | None, rules=LABEL_RULES, default: str = DEFA
     return default
 
 
+class Failed:
+    """Stands for the result of a text whose call failed."""
+
+
+def each_result(call: Callable[[list[str]], list], texts: list[str]) -> list:
+    """The results of one call for all texts. If it fails, each text is tried alone, so that only the
+    texts at fault are :class:`Failed`; error messages are not kept."""
+    if not texts:
+        return []
+    try:
+        results = list(call(texts))
+        if len(results) == len(texts):
+            return results
+    except Exception:
+        pass
+    return [Failed] if len(texts) == 1 else [each_result(call, [text])[0] for text in texts]
+
+
 def call_models(
     texts: DataFrame,
     classifier_factory: Callable[[], object],
@@ -58,7 +76,8 @@ def call_models(
     """Add ``classification, classify_error, embedding, embed_error`` by calling live backends.
 
     The classifier sees the prompt text (instruction and the first 1000 code points); the embedder
-    sees the whole text. Each non-blank text reaches each backend once per task attempt.
+    sees the whole text. Each non-blank text reaches each backend once per task attempt, or once more
+    if the batch it was in failed.
     """
     schema = StructType(list(texts.schema.fields) + RESULT_FIELDS)
 
@@ -73,16 +92,8 @@ def call_models(
                 chunk = values[start : start + batch_size]
                 live = [i for i, t in enumerate(chunk) if not _blank(t)]
                 prompts = [f"{CLASSIFY_INSTRUCTION}\n\nTexto: {chunk[i][:PROMPT_CHARS]}" for i in live]
-                try:
-                    answers = dict(zip(live, classifier.classify(prompts)))
-                    c_failed = False
-                except Exception:  # the model's failure; its message is not kept
-                    answers, c_failed = {}, True
-                try:
-                    got = dict(zip(live, embedder.embed([chunk[i] for i in live])))
-                    e_failed = False
-                except Exception:  # the model's failure; its message is not kept
-                    got, e_failed = {}, True
+                answers = dict(zip(live, each_result(classifier.classify, prompts)))
+                got = dict(zip(live, each_result(embedder.embed, [chunk[i] for i in live])))
                 for i in range(len(chunk)):
                     if _blank(chunk[i]):
                         labels.append(DEFAULT_LABEL)
@@ -90,10 +101,11 @@ def call_models(
                         vectors.append(zeros)
                         vec_err.append(False)
                         continue
-                    labels.append(DEFAULT_LABEL if c_failed else label_from_answer(answers.get(i)))
-                    label_err.append(c_failed)
-                    vec = got.get(i)
-                    ok = not e_failed and vec is not None and len(vec) > 0
+                    failed = answers[i] is Failed
+                    labels.append(DEFAULT_LABEL if failed else label_from_answer(answers[i]))
+                    label_err.append(failed)
+                    vec = got[i]
+                    ok = vec is not Failed and vec is not None and len(vec) > 0
                     vectors.append([float(x) for x in vec] if ok else zeros)
                     vec_err.append(not ok)
             yield batch.assign(classification=labels, classify_error=label_err, embedding=vectors, embed_error=vec_err)

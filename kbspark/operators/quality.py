@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kbspark.functions.replies import FALLBACK_DIM
+from kbspark.functions.replies import FALLBACK_DIM, is_json_object
 from kbspark.functions.text import strip_whitespace
 from kbspark.operators.enrich import CLASSIFIER, EMBEDDER
 from kbspark.sources.ledger import PROCESSED_AT_FORMAT
 
-_OBJECT = "^[ \\t\\n\\r]*\\{"
 
 
 def ledger_anomalies(ledger: DataFrame, listing: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def model_reply_health(replies: DataFrame, dim: int = FALLBACK_DIM) -> DataFrame
     """
     distinct = replies.select("blob_path", "model", "http_status", "body", "replied_at").dropDuplicates()
     parsed = distinct.withColumn("_v", F.try_parse_json("body"))
-    is_obj = F.col("_v").isNotNull() & F.coalesce(F.col("body").rlike(_OBJECT), F.lit(False))
+    is_obj = is_json_object("body")
     candidates = F.try_variant_get("_v", "$.candidates", "array<variant>")
     answer = F.try_variant_get("_v", "$.candidates[0].content.parts[0].text", "string")
     vector = F.try_variant_get("_v", "$.embedding.values", "array<float>")

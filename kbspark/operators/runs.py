@@ -53,13 +53,14 @@ def duplicate_passages(gold: DataFrame) -> DataFrame:
 
 
 def vector_shape(df: DataFrame, vector_col: str = "embeddings") -> DataFrame:
-    """``n, min_dim, max_dim, n_zero`` in one pass: the collection needs ``min_dim == max_dim``."""
-    return df.agg(
+    """``n, min_dim, max_dim, n_zero, ok`` in one pass. ``ok``: there are vectors, all of one size."""
+    shape = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.size(vector_col)).cast("int").alias("min_dim"),
         F.max(F.size(vector_col)).cast("int").alias("max_dim"),
         F.count_if(is_zero_vector(vector_col)).alias("n_zero"),
     )
+    return shape.withColumn("ok", (F.col("n") > 0) & F.coalesce(F.col("min_dim") == F.col("max_dim"), F.lit(False)))
 
 
 def assign_dense_ids(df: DataFrame, order: tuple[str, ...] = RUN_ORDER, id_col: str = "id") -> DataFrame:

@@ -18,7 +18,7 @@ from kbspark.operators import skip as S
 from kbspark.operators.fetch import fetch_index
 from kbspark.operators.html import extract_article_text, extract_catalog
 from kbspark.operators.models import call_models
-from kbspark.sinks.files import exists, list_dirs, touch
+from kbspark.sinks.files import exists, list_dirs, read_or_init_text, touch
 from kbspark.sinks.writers import append_ledger, append_new_objects, write_partition
 from kbspark.sources.ledger import read_ledger_csv, typed_ledger
 from kbspark.sources.objects import list_objects, read_texts
@@ -30,12 +30,8 @@ Hook = Callable[[str], None]
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows before a Python stage when the input arrives in fewer partitions than cores.
-
-    A large input already comes in many file splits, so at scale this adds no shuffle.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+    """Deal rows evenly over ``spark.sql.shuffle.partitions`` tasks before a Python stage."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 # ---------------------------------------------------------------- crawl
@@ -53,16 +49,16 @@ def crawl_to_bronze(
     """Crawl index pages into a link catalog, fetch each article page not stored yet, store its HTML.
 
     ``stored`` lists existing bronze objects (``blob_path``). Index pages not answering 200 are
-    logged and give no items. One row per new bronze path (the first item in page order wins),
+    written to ``staging_dir`` with the suffix ``-failed-index`` (``page_id, url``) and give no items. One row per new bronze path (the first item in page order wins),
     with the fetch outcome, failures included; ``stored`` is true iff a 200 came, and only those
     pages are written to ``bronze_target``, never replacing an existing object. ``cap`` limits the
     items considered (0 or less: no limit), after the skip, or before it with ``cap_before_skip``.
     """
     spark = index_pages.sparkSession
     fetched_index = fetch_index(index_pages)
-    failed = fetched_index.where(~F.col("ok")).select("page_id", "url")
-    for row in failed.limit(20).collect():
-        log.warning("index page %s (%s) did not answer 200; skipped", row["page_id"], row["url"])
+    failures = f"{staging_dir.rstrip('/')}-failed-index"
+    fetched_index.where(~F.col("ok")).select("page_id", "url").write.mode("overwrite").parquet(failures)
+    log.info("index pages that did not answer 200 are listed in %s", failures)
     items = S.catalog_paths(extract_catalog(spread(fetched_index.where(F.col("ok")).select("page_id", "html"))))
     if cap > 0 and cap_before_skip:
         items = items.orderBy("page_id", "pos").limit(cap)
@@ -114,9 +110,10 @@ def bronze_to_silver(bronze: DataFrame, existing_silver: DataFrame, silver_targe
     existing = existing_silver.select("blob_path")
     if exists(spark, silver_target):
         existing = existing.unionByName(spark.read.parquet(silver_target).select("blob_path"))
-    todo = S.unconverted_pages(bronze.select("blob_path", "html"), existing)
-    first = S.first_per_key(todo.select("silver_path", "blob_path", "html"), "silver_path", "blob_path")
-    converted = extract_article_text(spread(first)).select("silver_path", "blob_path", "text")
+    todo = S.unconverted_pages(bronze.select("blob_path"), existing)
+    first = S.first_per_key(todo.select("silver_path", "blob_path"), "silver_path", "blob_path")
+    pages = bronze.select("blob_path", "html").join(first, on="blob_path")
+    converted = extract_article_text(spread(pages)).select("silver_path", "blob_path", "text")
     converted.write.mode("overwrite").parquet(staging_dir)
     staged = spark.read.parquet(staging_dir)
     objects = staged.select(
@@ -188,18 +185,19 @@ def ledger_rows(staged: DataFrame) -> DataFrame:
     return staged.select("file_name", "classification", "processed_at")
 
 
-def held(staged: DataFrame) -> DataFrame:
-    return staged.where(F.col("classify_error") | F.col("embed_error"))
+def _retries_failed(spark: SparkSession, staging_root: str, run_id: str, retry_failed: bool) -> bool:
+    """Whether a run holds failed rows back, as set when the run first started."""
+    return read_or_init_text(spark, f"{staging_root}/settings/{run_id}.txt", str(retry_failed)) == str(True)
 
 
 def _publish(spark: SparkSession, staging_root: str, run_id: str, warehouse_target: str, ledger_target: str,
-             retry_failed: bool, hook: Hook | None) -> None:
+             retry_failed: bool, hook: Hook | None, warehouse_format: str, warehouse_options: dict[str, str] | None) -> None:
     staged = spark.read.parquet(f"{staging_root}/{STAGED}/run_id={run_id}")
-    if retry_failed:
+    if _retries_failed(spark, staging_root, run_id, retry_failed):
         staged = staged.where(~(F.col("classify_error") | F.col("embed_error")))
     if hook:
         hook("before_warehouse")
-    write_partition(warehouse_rows(staged), warehouse_target, "run_id", run_id)
+    write_partition(warehouse_rows(staged), warehouse_target, "run_id", run_id, warehouse_format, warehouse_options)
     if hook:
         hook("before_ledger")
     append_ledger(ledger_rows(staged), ledger_target, run_id)
@@ -207,9 +205,12 @@ def _publish(spark: SparkSession, staging_root: str, run_id: str, warehouse_targ
 
 
 def unfinished_runs(spark: SparkSession, staging_root: str) -> list[str]:
+    """Runs that were staged whole but not published. A run whose staging failed is not among them; its
+    texts are still pending."""
     runs = []
     for name in sorted(list_dirs(spark, f"{staging_root}/{STAGED}")):
-        if name.startswith("run_id=") and not exists(spark, f"{staging_root}/{STAGED}/{name}/{RUN_DONE}"):
+        path = f"{staging_root}/{STAGED}/{name}"
+        if name.startswith("run_id=") and exists(spark, f"{path}/_SUCCESS") and not exists(spark, f"{path}/{RUN_DONE}"):
             runs.append(name.split("=", 1)[1])
     return runs
 
@@ -231,6 +232,8 @@ def silver_to_warehouse(
     retry_failed: bool = False,
     hook: Hook | None = None,
     backends: tuple | None = None,
+    warehouse_format: str = "parquet",
+    warehouse_options: dict[str, str] | None = None,
 ) -> tuple[str | None, DataFrame]:
     """Classify and embed texts not in the ledger, write the warehouse run, then append the ledger.
 
@@ -241,7 +244,8 @@ def silver_to_warehouse(
     ``retry_failed``, rows whose model call failed go to neither sink and stay pending. A given
     ``run_id`` that is already staged is finished (or left alone when done) instead of redone.
     Pass ``backends=(classifier_factory, embedder_factory)`` to call live models instead of
-    replaying ``replies``.
+    replaying ``replies``. A run keeps the ``retry_failed`` it started with. The warehouse is written in
+    ``warehouse_format`` with ``warehouse_options``; an error there leaves the ledger as it is.
 
     Returns ``(run_id, staged rows)``; ``run_id`` is None when nothing was pending.
     """
@@ -249,7 +253,7 @@ def silver_to_warehouse(
     for rid in unfinished_runs(spark, staging_root):
         if rid != run_id:
             log.info("finishing staged run %s", rid)
-            _publish(spark, staging_root, rid, warehouse_target, ledger_target, retry_failed, hook)
+            _publish(spark, staging_root, rid, warehouse_target, ledger_target, retry_failed, hook, warehouse_format, warehouse_options)
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     run_path = f"{staging_root}/{STAGED}/run_id={run_id}"
     if exists(spark, f"{run_path}/{RUN_DONE}"):
@@ -261,6 +265,7 @@ def silver_to_warehouse(
         # Millisecond precision, the precision of the ledger's text form, so it reads back exactly.
         now = dt.datetime.now(dt.timezone.utc)
         processed_at = now.replace(microsecond=now.microsecond // 1000 * 1000)
+        _retries_failed(spark, staging_root, run_id, retry_failed)
         ledger = typed_ledger(read_ledger_sources(spark, base_ledger, ledger_target))
         staged = stage_enrichment(objects, replies, ledger, staging_root, run_id, processed_at, backends)
     if staged.limit(1).count() == 0:
@@ -269,7 +274,7 @@ def silver_to_warehouse(
         return None, staged
     if hook:
         hook("staged")
-    _publish(spark, staging_root, run_id, warehouse_target, ledger_target, retry_failed, hook)
+    _publish(spark, staging_root, run_id, warehouse_target, ledger_target, retry_failed, hook, warehouse_format, warehouse_options)
     return run_id, staged
 
 

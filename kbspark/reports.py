@@ -177,8 +177,8 @@ def fetch_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_slug(spark: SparkSession, root: str) -> DataFrame:
-    """Slug and bronze object path of every catalog link."""
-    return S.catalog_paths(extract_catalog(spark, root)).select("page_id", "pos", "link", "slug", "bronze_path")
+    """Slug and bronze object path of each different catalog link."""
+    return S.catalog_paths(extract_catalog(spark, root).select("link").distinct()).select("link", "slug", "bronze_path")
 
 
 def slug_collisions(spark: SparkSession, root: str) -> DataFrame:
@@ -337,8 +337,8 @@ def collection_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vector_json(spark: SparkSession, root: str) -> DataFrame:
-    """Compact JSON text of every article vector."""
-    return embed_documents(spark, root).select("blob_path", R.vector_json("embedding").alias("embedding_json"))
+    """Compact JSON text of the vector of each embedder reply."""
+    return parse_embedding(spark, root).select("blob_path", "replied_at", R.vector_json("vector").alias("json"))
 
 
 # ---------------------------------------------------------------- search
@@ -383,13 +383,13 @@ def ticket_search(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """
     t = Tables(spark, root)
     gold = t.gold_runs.select("run_ts", "source_file", "texto")
-    encoded = _embed_texts(PA.spread(gold), "texto", "embeddings")
-    points = G.collection_points(G.assign_dense_ids(encoded))
+    numbered = G.assign_dense_ids(gold)  # before encoding: sorting reads its input twice
+    points = G.collection_points(_embed_texts(PA.spread(numbered), "texto", "embeddings"))
     questions = _embed_texts(
         PA.spread(t.search_questions.select("question_id", "text")), "text", "embedding", instruction=QUERY_INSTRUCTION
     )
     hits = Q.cosine_top_k(points, questions.select("question_id", "embedding"), TICKET_DIM, k)
-    passages = points.select("id", F.col("payload").getField(G.PAYLOAD_FIELD).alias("texto"))
+    passages = numbered.select("id", "texto")
     return hits.join(passages, on="id").join(t.search_questions.select("question_id", F.col("text").alias("question")), on="question_id").select(
         "question_id", "question", "rank", "id", "score", "texto"
     )
@@ -428,13 +428,14 @@ def rerun_crawl(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Store the crawl's fetched pages once per path; returns the bronze objects written."""
+    """Store the crawl's fetched pages once per path; returns the store, with the added objects as ``new``."""
     t = Tables(spark, root)
     work = _work(spark, "bronze")
     recorded = t.fetch_attempts
     PA.crawl_to_bronze(t.index_pages, lambda links: replay_fetch(links, recorded), t.bronze_objects.select("blob_path"),
            f"{work}/bronze", f"{work}/staged-1")
-    return spark.read.parquet(f"{work}/bronze").select("blob_path", "html", "size")
+    added = spark.read.parquet(f"{work}/bronze").select("blob_path", "html", F.lit(True).alias("new"))
+    return t.bronze_objects.select("blob_path", "html", F.lit(False).alias("new")).unionByName(added)
 
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -449,7 +450,7 @@ def write_silver(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     work = _work(spark, "silver")
     PA.bronze_to_silver(t.bronze_objects, t.text_objects.select("blob_path"), f"{work}/silver", f"{work}/staged")
-    return spark.read.parquet(f"{work}/silver").select("blob_path", "text", "source_path")
+    return spark.read.parquet(f"{work}/silver").select(F.col("blob_path").alias("silver_path"), "text")
 
 
 def _enrichment_run(spark: SparkSession, root: str, retry_failed: bool = False):

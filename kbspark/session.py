@@ -32,8 +32,9 @@ def build_session(master: str = "local[*]", app_name: str = "kbspark", **conf: s
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and staged tables.
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``). When none is set, as in a
-    local session, one is set under the warehouse folder, which is the session's shared storage.
+    It is the session's checkpoint folder (``spark.checkpoint.dir``). When none is set, a local session
+    gets one under its warehouse folder; on a cluster that folder may lie on one machine, so
+    ``RuntimeError`` asks for the setting.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -41,6 +42,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster can reach")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_checkpoints"
     sc.setCheckpointDir(configured)
@@ -52,10 +55,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/kbspark/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers (once per Spark context).
 

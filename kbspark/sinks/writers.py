@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kbspark.sinks.files import exists, touch
+from kbspark.sources.ledger import LEDGER_CSV_OPTIONS
 
 log = logging.getLogger(__name__)
 
@@ -29,12 +30,9 @@ def append_new_objects(objects: DataFrame, target: str, key: str = "blob_path")
     spark = objects.sparkSession
     done = stored_keys(spark, target, key)
     new = objects if done is None else objects.join(done, on=key, how="left_anti")
-    new = new.cache()
-    n = new.count()
-    if n:
-        new.write.mode("append").parquet(target)
-    new.unpersist()
-    return n
+    written = Observation()
+    new.observe(written, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(target)
+    return written.get["n"]
 
 
 def append_ledger(rows: DataFrame, target: str, run_id: str) -> bool:
@@ -55,17 +53,19 @@ def append_ledger(rows: DataFrame, target: str, run_id: str) -> bool:
             F.col("processed_at").isNotNull(), F.date_format(F.col("processed_at"), LEDGER_TIME_FORMAT)
         ).alias("processed_at"),
     )
-    as_text.write.mode("overwrite").option("header", "true").csv(run_dir)
+    as_text.write.mode("overwrite").options(**LEDGER_CSV_OPTIONS).csv(run_dir)
     touch(spark, f"{run_dir}/{DONE_MARKER}")
     return True
 
 
-def write_partition(rows: DataFrame, target: str, column: str, value) -> str:
+def write_partition(
+    rows: DataFrame, target: str, column: str, value, file_format: str = "parquet", options: dict[str, str] | None = None
+) -> str:
     """Replace the rows of one partition (``target/column=value``), leaving other partitions alone.
 
     Used for the warehouse export (keyed by run id) and for ticket runs (keyed by run time): a
-    repeated run leaves a single copy. Errors propagate.
+    repeated run leaves a single copy. Errors propagate, an unknown ``file_format`` included.
     """
     path = f"{target.rstrip('/')}/{column}={value}"
-    rows.drop(column).write.mode("overwrite").parquet(path)
+    rows.drop(column).write.mode("overwrite").format(file_format).options(**(options or {})).save(path)
     return path

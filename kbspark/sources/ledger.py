@@ -20,6 +20,14 @@ LEDGER_SCHEMA = StructType(
         StructField("processed_at", TimestampType()),
     ]
 )
+# File names come back exactly: white space at the ends, line breaks, quotes and backslashes included.
+LEDGER_CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 # Text form of processed_at: milliseconds and a zone offset, e.g. 2026-03-04T10:11:12.345-03:00.
 PROCESSED_AT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
@@ -44,7 +52,7 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], LEDGER_CSV_SCHEMA)
     return (
         spark.read.schema(LEDGER_CSV_SCHEMA)
-        .option("header", "true")
+        .options(**LEDGER_CSV_OPTIONS)
         .option("recursiveFileLookup", "true")
         .option("mode", "PERMISSIVE")
         .csv(path)

@@ -36,11 +36,6 @@ def list_objects(
     )
 
 
-def filter_suffix(listing: DataFrame, path_col: str, suffix: str, ignore_case: bool) -> DataFrame:
-    """Keep rows whose ``path_col`` ends with ``suffix`` (case-blind for pages and texts, exact for tickets)."""
-    return listing.where(has_suffix(path_col, suffix, ignore_case))
-
-
 def read_texts(objects: DataFrame, content_col: str = "content") -> DataFrame:
     """Add ``text`` (whole object as UTF-8, unreadable or invalid bytes as ``''``) and ``n_chars``.
 

@@ -110,3 +110,13 @@ def test_passage_layout(spark):
         "Para resolver ela nós temos esse possível roteiro de Resoulção: R"
         "E como status da resolução temos: S"
     )
+
+
+def test_only_one_whole_json_object_counts(spark):
+    # Deliberately malformed texts
+    cases = {
+        '{"a": 1}': True, ' {"a": {"b": [1]}}\n': True, "{}": True, '{"a": 1} junk': False, '{"a": 1}{"b": 2}': False, '{"a": 1},{"b": 2}': False,
+        '{"a": 1}],[{"b": 2}': False, '{"a": 1},"b":{"c": 2}': False, "{'a': 1}": False, '{"a": 1, "a": 2}': False, "[1]": False, "1": False, "": False, None: False,
+    }
+    rows = spark.createDataFrame([(k,) for k in cases], "t string").select("t", R.is_json_object("t").alias("ok")).collect()
+    assert {r.t: r.ok for r in rows} == cases

@@ -20,7 +20,8 @@ def test_article_text_cases():
         (A("a</span>b"), "ab"),
         (A("<p>x</p>\n  <p>y</p>"), "x\ny"),
         (A("<p>x</p>  <p>y</p>"), "x y"),
-        (A("<pre>  </pre>"), "  "),
+        (A("<pre>  </pre>"), " "),
+        (A("<template>t</template>"), "t"),
         ("", ""),
         (None, ""),
     ]

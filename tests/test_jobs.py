@@ -8,6 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from kbspark.operators.fetch import replay_fetch
 from kbspark.plans import articles as A
 from kbspark.sources.ledger import read_ledger, read_ledger_csv
 
@@ -144,22 +145,96 @@ def test_bronze_to_silver_once_per_name(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/silver").count() == 2
 
 
-def test_hot_name_split_matches_plain_anti_join(spark):
+def test_a_name_shared_by_many_objects_is_pending_or_done_as_one(spark):
     from kbspark.operators.skip import unprocessed_files
 
     files = spark.createDataFrame(
-        [("conteudo.txt", f"kb/legado/{i}/conteudo.txt") for i in range(40)]
-        + [("outro.txt", f"kb/legado/{i}/outro.txt") for i in range(30)]
-        + [(f"f{i}.txt", f"kb/f{i}.txt") for i in range(20)],
+        [("conteudo.txt", f"kb/legado/{i}/conteudo.txt") for i in range(40)] + [(f"f{i}.txt", f"kb/f{i}.txt") for i in range(20)],
         "file_name string, blob_path string",
     )
-    for names in (["conteudo.txt", "f1.txt", None], ["f2.txt"], []):
-        led = spark.createDataFrame([(n, "sistema", "") for n in names] or [(None, None, None)],
-                                    "file_name string, classification string, processed_at string")
-        plain = {r.blob_path for r in unprocessed_files(files, led, hot_rows=10**9).collect()}
-        split = {r.blob_path for r in unprocessed_files(files, led, hot_rows=25).collect()}
-        assert plain == split
-    assert len(plain) == 90
+    for names, left in ((["conteudo.txt", "f1.txt", None], 19), (["f2.txt"], 59), ([None], 60)):
+        led = spark.createDataFrame([(n, "sistema", "") for n in names], "file_name string, classification string, processed_at string")
+        assert unprocessed_files(files, led).count() == left
+
+
+def test_every_failed_index_page_is_reported(spark, scratch_dir):
+    pages = spark.createDataFrame([(i, f"u{i}", 503, "") for i in range(30)], "page_id long, url string, status int, html string")
+    stored = spark.createDataFrame([], "blob_path string")
+    no_answers = spark.createDataFrame([], "link string, attempt int, status int, body string")
+    A.crawl_to_bronze(pages, lambda links: replay_fetch(links, no_answers), stored, f"{scratch_dir}/bronze", f"{scratch_dir}/s")
+    assert spark.read.parquet(f"{scratch_dir}/s-failed-index").count() == 30
+
+
+def test_enrichment_recovers_from_a_failed_staging(spark, scratch_dir):
+    objects = spark.createDataFrame([("knowledge_base/a/x.txt", bytearray(b"texto"))], "blob_path string, content binary")
+
+    def no_model():
+        raise RuntimeError("the model does not load")
+
+    targets = (f"{scratch_dir}/warehouse", f"{scratch_dir}/ledger", f"{scratch_dir}/staging")
+    with pytest.raises(Exception, match="does not load"):
+        A.silver_to_warehouse(objects, None, *targets, backends=(no_model, no_model))
+    run_id, staged = A.silver_to_warehouse(objects, None, *targets, backends=(FailingOnOne, FailingOnOne))
+    assert run_id and staged.count() == 1
+    assert spark.read.parquet(targets[0]).count() == 1
+
+
+def test_a_resumed_run_keeps_its_retry_setting(spark, scratch_dir):
+    objects = spark.createDataFrame(
+        [("knowledge_base/a/x.txt", bytearray(b"texto")), ("knowledge_base/a/y.txt", bytearray(b"bad"))], "blob_path string, content binary"
+    )
+    targets = (f"{scratch_dir}/warehouse", f"{scratch_dir}/ledger", f"{scratch_dir}/staging")
+
+    def stop(stage):
+        raise KeyboardInterrupt(stage)
+
+    with pytest.raises(KeyboardInterrupt):
+        A.silver_to_warehouse(objects, None, *targets, backends=(FailingOnOne, FailingOnOne), retry_failed=True, hook=stop, run_id="first")
+    empty = objects.limit(0)
+    A.silver_to_warehouse(empty, None, *targets, backends=(FailingOnOne, FailingOnOne))
+    assert [r.file_name for r in spark.read.parquet(targets[0]).collect()] == ["x.txt"]
+
+
+def test_ledger_names_survive_a_write_and_a_read(spark, scratch_dir):
+    from kbspark.sinks.writers import append_ledger
+    from kbspark.sources.ledger import read_ledger
+
+    # File names made up to be hard to store in a CSV file
+    names = [" lead.txt", "trail.txt ", "two\nlines.txt", 'quo"te.txt', "back\\slash.txt", "com,ma.txt", "cr\r\nlf.txt", '\\"both.txt']
+    rows = spark.createDataFrame([(n, "sistema") for n in names], "file_name string, classification string")
+    append_ledger(rows.selectExpr("*", "timestamp'2026-01-02 03:04:05' AS processed_at"), f"{scratch_dir}/ledger", "r1")
+    assert sorted(r.file_name for r in read_ledger(spark, f"{scratch_dir}/ledger").collect()) == sorted(names)
+
+
+def test_the_warehouse_format_is_the_callers_choice(spark, scratch_dir):
+    from kbspark.sinks.writers import write_partition
+
+    rows = spark.createDataFrame([("a", 1)], "k string, v int")
+    path = write_partition(rows, f"{scratch_dir}/w", "run_id", "r", "json", {"compression": "gzip"})
+    assert spark.read.json(path).collect()[0].k == "a"
+
+
+class FailingOnOne:
+    """Made-up model client that fails on any call that holds the text ``bad``."""
+
+    def classify(self, prompts):
+        if any(p.endswith("bad") for p in prompts):
+            raise ValueError("bad")
+        return ["legislacao"] * len(prompts)
+
+    def embed(self, texts):
+        if "bad" in texts:
+            raise ValueError("bad")
+        return [[1.0] * 768 for _ in texts]
+
+
+def test_one_failing_text_leaves_its_batch_unharmed(spark):
+    from kbspark.operators.models import call_models
+
+    texts = spark.createDataFrame([(t,) for t in ["a", "b", "bad", "c", " "]], "text string").coalesce(1)
+    got = {r.text: (r.classification, r.classify_error, r.embed_error) for r in call_models(texts, FailingOnOne, FailingOnOne).collect()}
+    assert got["bad"] == ("sistema", True, True)
+    assert all(got[t] == ("legislacao", False, False) for t in "abc") and got[" "] == ("sistema", False, False)
 
 
 class LoggingClassifier:
