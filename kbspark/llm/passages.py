@@ -133,10 +133,19 @@ def _collect_removed(window: int):
     return collect
 
 
+def _packed(texts: pa.Array) -> pa.Array:
+    """Texts compressed one by one, behind their sizes: the join below moves every text."""
+    codec = pa.Codec("zstd", compression_level=3)
+    data = (text.as_buffer() for text in texts)
+    return pa.array([x.size.to_bytes(8, "little") + (codec.compress(x, asbytes=True) if x.size else b"") for x in data], pa.binary())
+
+
 def _without(texts: pa.Array, removed: pa.Array) -> pa.Array:
     n_words, n_removed, kept = [], [], []
-    for text, spans in zip(texts, removed.to_pylist()):
-        words = text.as_buffer().to_pybytes().split() if text.is_valid else []
+    codec = pa.Codec("zstd")
+    for packed, spans in zip(texts.to_pylist(), removed.to_pylist()):
+        size = int.from_bytes(packed[:8], "little")
+        words = codec.decompress(packed[8:], size, asbytes=True).split() if size else []
         n_words.append(len(words))
         for end, begin in zip((spans or [])[::-2], (spans or [])[-2::-2]):
             del words[begin:end]
@@ -164,7 +173,7 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     spans = removed_spans(docs, window).groupBy("of", "of_mark").agg(F.first("removed").alias("removed"))
     rest = F.arrow_udf(_without, "n_words bigint, n_removed bigint, text string")
-    texts = identified(docs)
+    texts = identified(docs).withColumn("text", F.arrow_udf(_packed, "binary")("text"))
     same = (F.col("doc_id") == F.col("of")) & (F.col("mark") == F.col("of_mark"))
     found = texts.join(spans, same, "left").select("doc_id", rest("text", "removed").alias("rest"))
     return found.select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "rest.*")
