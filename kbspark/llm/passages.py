@@ -121,8 +121,10 @@ def _collect_removed(window: int):
         removed = np.concatenate([[False], W.covered(int(docs.first[-1]), starts, starts + window), [False]])
         removed_at = np.flatnonzero(removed[1:-1])
         of = np.searchsorted(docs.first, removed_at, side="right") - 1
-        begins = np.flatnonzero(np.concatenate([[True], (np.diff(removed_at) != 1) | (np.diff(of) != 0)])) if len(of) else of
-        ends = np.append(begins[1:], len(removed_at)) - 1
+        new = np.ones(len(of), dtype=bool)
+        new[1:] = (np.diff(removed_at) != 1) | (np.diff(of) != 0)
+        begins = np.flatnonzero(new)
+        ends = np.append(begins, len(of))[1:] - 1
         of = of[begins]
         spans = np.stack([removed_at[begins], removed_at[ends] + 1], axis=1) - docs.first[of][:, None]
         cuts = np.searchsorted(of, np.arange(len(docs.ids) + 1))

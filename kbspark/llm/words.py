@@ -120,7 +120,7 @@ def window_hashes(words: Words, size: int) -> np.ndarray:
     """
     n = len(words.hashes)
     out = np.zeros(n, dtype=np.uint64)
-    for k in range(size):
+    for k in range(min(size, n)):
         out[: n - k] = out[: n - k] * BASE + words.hashes[k:]
     return mix(out)
 
