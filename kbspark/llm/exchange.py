@@ -5,7 +5,8 @@ holds it, so a very common piece costs one entry a chunk. Entries are dealt out
 entries of one chunk for one bucket, sorted and compressed to about five bytes each. Every bucket answers
 with the entries that it has seen more than once, and the answers meet again by chunk.
 
-There are as many buckets as ``spark.sql.shuffle.partitions``; a bucket must fit into a task's memory.
+There are :data:`BUCKETS` times as many buckets as ``spark.sql.shuffle.partitions``; a bucket must fit into a
+task's memory.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from kbspark.llm import words as W
 
 CHUNK_BYTES = 8 << 20
 KEY_BITS = 48
+BUCKETS = 2
 ROW = "chunk bigint, bucket int, docs binary, keys binary, places binary, notes binary"
 NO_ID = -(1 << 63)  # stands for a null document id, which comes first
 
@@ -165,13 +167,14 @@ def ask_buckets(sent: DataFrame, buckets: int, answer: Callable) -> DataFrame:
         if not rows:
             return
         parts = [expand_sorted(row["keys"]) for row in rows]
-        source = np.repeat(np.arange(len(rows)), [len(x) for x in parts])
+        source = np.repeat(np.arange(len(rows), dtype=np.int32), [len(x) for x in parts])
         keys = np.concatenate(parts)
-        notes, places = (np.concatenate([expand(row[name]) for row in rows]) for name in ("notes", "places"))
+        del parts
+        notes, places = (np.concatenate([expand(row[name]).astype(np.uint32) for row in rows]) for name in ("notes", "places"))
         order = np.argsort(keys, kind="stable")
         tables = [row["docs"] for row in rows]
         chosen, new_notes = answer(keys[order], notes[order], places[order], source[order], tables)
-        back, said = np.zeros(len(keys), dtype=bool), np.zeros(len(keys), np.uint64)
+        back, said = np.zeros(len(keys), dtype=bool), np.zeros(len(keys), np.uint32)
         back[order], said[order] = chosen, new_notes
         cuts = np.searchsorted(source, np.arange(len(rows) + 1))
         for row, start, end in zip(rows, cuts, cuts[1:]):
@@ -214,4 +217,4 @@ def group_starts(keys: np.ndarray) -> np.ndarray:
 
 
 def bucket_count(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return BUCKETS * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

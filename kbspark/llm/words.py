@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Text bytes handled at once: the uint64 work arrays take about 60 times this.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
