@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -23,109 +24,116 @@ HEAD = struct.Struct("<4sIQ")  # magic, ids in a block, ids
 
 U = np.uint64
 TOTAL_BITS, SHARE_BITS, SLOT_BITS, CLASS_BITS = 32, 10, 11, 11  # shares * slots * ids of the largest class
+SHARES = 1 << SHARE_BITS
 LEAST = U(1 << 40)  # the range stays above the total
 TOP = U(1 << 48)
-ONE_BITS, TWO_BITS = 10, 11  # places for order-1 and order-2 contexts
+TOP_SHIFT = U(48)
+PLACE_BITS = 11  # places for the contexts of an order
 MOST_CONFIRMED = 7
 
-_base = [*range(16)] + [(16 + k) << e for e in range(12) for k in range(16)]
-CLASS_BASE = np.array(_base, dtype=U)
-CLASS_SIZE_BITS = np.array([0] * 16 + [e for e in range(12) for _ in range(16)], dtype=U)
-N_CLASSES = len(_base)
-
-
-def class_of(ids: np.ndarray) -> np.ndarray:
-    return np.searchsorted(CLASS_BASE, ids, side="right") - 1
+CLASS_BASE = np.array([*range(16)] + [(16 + k) << e for e in range(12) for k in range(16)])
+CLASS_SIZE_BITS = np.array([0] * 16 + [e for e in range(12) for _ in range(16)])
+N_CLASSES = len(CLASS_BASE)
+CLASS_OF = np.repeat(np.arange(N_CLASSES), 1 << CLASS_SIZE_BITS)  # by id
+PLACE_IN_CLASS = np.arange(MAX_ID + 1) - CLASS_BASE[CLASS_OF]
 
 
 class _Model:
-    """Predictions for the next id of each of ``n`` blocks."""
+    """Predictions for the next id of each of ``n`` blocks. Pairs of rows are for order 1 and order 2."""
 
     def __init__(self, n: int):
-        self.lane = np.arange(n)
-        self.one = np.zeros((n << ONE_BITS), np.uint32)  # id * 8 + times confirmed
-        self.two = np.zeros((n << TWO_BITS), np.uint32)
-        self.right = np.full((2, n * (MOST_CONFIRMED + 1)), 1 << 13, np.int32)  # of 2**16, by times confirmed
-        self.counts = np.ones((n, N_CLASSES), np.int32)
-        self.last = np.zeros(n, U)
-        self.before = np.zeros(n, U)
+        pairs = np.arange(2 * n).reshape(2, n)
+        self.tables, self.known = pairs << PLACE_BITS, np.zeros(2 * n << PLACE_BITS, np.int32)  # id * 8 + times confirmed
+        self.rates, self.right = pairs * (MOST_CONFIRMED + 1), np.full(2 * n * (MOST_CONFIRMED + 1), 1 << 13, np.int32)  # of 2**16
+        self.context = np.zeros((2, n), np.int64)
+        self.classes, self.counts = np.arange(n) * N_CLASSES, np.ones((n, N_CLASSES), np.int64)
+        self.slots_of = np.arange(n) << SLOT_BITS
+        self.recent: list[np.ndarray] = []
         self.step = 0
         self._share_out()
 
     def _share_out(self) -> None:
         """Deal 2**SLOT_BITS slots to the classes by their counts, at least one to each."""
+        if self.recent:
+            seen = self.classes + CLASS_OF.take(np.stack(self.recent))
+            self.counts += 32 * np.bincount(seen.ravel(), minlength=self.counts.size).reshape(self.counts.shape)
+            self.recent = []
         free = (1 << SLOT_BITS) - N_CLASSES
         slots = 1 + self.counts * free // self.counts.sum(axis=1, keepdims=True)
         slots[:, 0] += (1 << SLOT_BITS) - slots.sum(axis=1)
-        self.slots = slots.ravel().astype(U)
-        self.slot_starts = (np.cumsum(slots, axis=1) - slots).ravel().astype(U)
-        self.class_at = np.repeat(np.tile(np.arange(N_CLASSES, dtype=np.uint8), len(slots)), slots.ravel())
+        self.slots = slots
+        self.begins = ((np.cumsum(slots, axis=1) - slots) << CLASS_BITS).ravel()
+        self.widths = (slots << (CLASS_BITS - CLASS_SIZE_BITS)).ravel()  # of one id
+        self.class_at = None
 
     def predict(self) -> None:
-        self.at_one = (self.lane << ONE_BITS) + (self.last & U((1 << ONE_BITS) - 1)).astype(np.int64)
-        mixed = (self.last * U(0x9E3779B1) + self.before * U(0x85EBCA6B)) >> U(12)
-        self.at_two = (self.lane << TWO_BITS) + (mixed & U((1 << TWO_BITS) - 1)).astype(np.int64)
-        first, second = self.one[self.at_one], self.two[self.at_two]
-        self.id_one, self.id_two = first >> 3, second >> 3
-        self.sure_one = self.lane * 8 + (first & 7)
-        self.sure_two = self.lane * 8 + (second & 7)
-        p_one, p_two = self.right[0][self.sure_one], self.right[1][self.sure_two]
-        share_two = np.minimum(p_two >> 6, 960) + 1
-        share_one = ((1016 - share_two) * p_one >> 16) + 1
-        self.share_two = share_two.astype(U) << U(SLOT_BITS + CLASS_BITS)
-        self.both = (share_two + share_one).astype(U) << U(SLOT_BITS + CLASS_BITS)
-        self.rest = (1024 - share_two - share_one).astype(U)
+        self.at = self.tables + (self.context & ((1 << PLACE_BITS) - 1))
+        self.entry = self.known.take(self.at)
+        self.guess = self.entry >> 3
+        self.rate = self.rates + (self.entry & MOST_CONFIRMED)
+        self.chance = self.right.take(self.rate)
+        two = np.minimum(self.chance[1] >> 6, SHARES - 64) + 1
+        both = two + ((SHARES - 8 - two) * self.chance[0] >> 16) + 1
+        self.two, self.both = np.stack([two, both]).astype(np.int64) << (SLOT_BITS + CLASS_BITS)
+        self.rest = SHARES - both.astype(np.int64)
+
+    def _interval(self, is_two, is_one, start, width) -> tuple[np.ndarray, np.ndarray]:
+        """The start and width of the guesses where they are right, else those given."""
+        start = np.where(is_two, 0, np.where(is_one, self.two, start))
+        return start.view(U), np.where(is_two, self.two, np.where(is_one, self.both - self.two, width)).view(U)
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of each id in the total of 2**TOTAL_BITS."""
-        kind = class_of(ids)
-        at = self.lane * N_CLASSES + kind
-        width = self.slots[at] << (U(CLASS_BITS) - CLASS_SIZE_BITS[kind])
-        start = self.both + self.rest * ((self.slot_starts[at] << U(CLASS_BITS)) + (ids - CLASS_BASE[kind]) * width)
-        width = width * self.rest
-        is_two, is_one = ids == self.id_two, ids == self.id_one
-        start = np.where(is_two, U(0), np.where(is_one, self.share_two, start))
-        return start, np.where(is_two, self.share_two, np.where(is_one, self.both - self.share_two, width))
+        at = self.classes + CLASS_OF.take(ids)
+        width = self.widths.take(at)
+        start = self.both + self.rest * (self.begins.take(at) + PLACE_IN_CLASS.take(ids) * width)
+        is_one, is_two = self.guess == ids
+        return self._interval(is_two, is_one, start, width * self.rest)
 
     def find(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The id whose interval holds ``place``, with that interval."""
-        inner = (np.maximum(place, self.both) - self.both) // self.rest
-        kind = self.class_at[(self.lane << SLOT_BITS) + (inner >> U(CLASS_BITS)).astype(np.int64)]
-        at = self.lane * N_CLASSES + kind
-        begin = self.slot_starts[at] << U(CLASS_BITS)
-        width = self.slots[at] << (U(CLASS_BITS) - CLASS_SIZE_BITS[kind])
+        if self.class_at is None:
+            self.class_at = np.repeat(np.tile(np.arange(N_CLASSES, dtype=np.uint8), len(self.slots)), self.slots.ravel())
+        place = place.view(np.int64)
+        inner = np.maximum(place - self.both, 0) // self.rest
+        kind = self.class_at.take(self.slots_of + (inner >> CLASS_BITS))
+        at = self.classes + kind
+        begin, width = self.begins.take(at), self.widths.take(at)
         offset = (inner - begin) // width
-        is_two, is_one = place < self.share_two, place < self.both
-        ids = np.where(is_two, self.id_two, np.where(is_one, self.id_one, CLASS_BASE[kind] + offset)).astype(U)
-        start = np.where(is_two, U(0), np.where(is_one, self.share_two, self.both + self.rest * (begin + offset * width)))
-        return ids, start, np.where(is_two, self.share_two, np.where(is_one, self.both - self.share_two, width * self.rest))
+        is_two, is_one = place < self.two, place < self.both
+        ids = np.where(is_two, self.guess[1], np.where(is_one, self.guess[0], CLASS_BASE.take(kind) + offset))
+        return ids, *self._interval(is_two, is_one, self.both + self.rest * (begin + offset * width), width * self.rest)
 
     def learn(self, ids: np.ndarray) -> None:
-        small = ids.astype(np.uint32)
-        for table, at, guess, right, sure in (
-            (self.one, self.at_one, self.id_one, self.right[0], self.sure_one),
-            (self.two, self.at_two, self.id_two, self.right[1], self.sure_two),
-        ):
-            hit = small == guess
-            chance = right[sure]
-            right[sure] = chance + ((hit * 65535 - chance) >> 5)
-            table[at] = (small << 3) + np.where(hit, np.minimum((sure & 7) + 1, MOST_CONFIRMED), 0).astype(np.uint32)
-        self.counts[self.lane, class_of(ids)] += 32
-        self.before, self.last = self.last, ids
+        hit = self.guess == ids
+        self.right[self.rate] = self.chance - (self.chance >> 5) + hit * np.int32(2047)
+        self.known[self.at] = np.where(hit, np.minimum(self.entry + 1, self.entry | MOST_CONFIRMED), ids << 3)
+        self.context[1] = (ids * 0x9E3779B1 + self.context[0] * 0x85EBCA6B) >> 12
+        self.context[0] = ids
+        self.recent.append(ids)
         self.step += 1
         if self.step % 256 == 0 or self.step in (16, 32, 64, 128):
             self._share_out()
 
 
-def _settled(low: np.ndarray, width: np.ndarray) -> np.ndarray | None:
-    """Blocks whose top 16 bits are final; cuts the width of those that would stay undecided too long."""
-    same = (low ^ (low + width)) < TOP
-    small = (width < LEAST) & ~same
-    if small.any():
-        width[small] = (~low[small] + U(1)) & (LEAST - U(1))
-        same |= small
-    at = np.flatnonzero(same)
-    return at if len(at) else None
+def _settled(low: np.ndarray, width: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Shift out the top 16 bits of ``low`` where they are final: yields those blocks and their ``low`` before.
+
+    Cuts the width of blocks that would stay undecided too long.
+    """
+    at, some_low, some_width = None, low, width
+    while True:
+        same = (some_low ^ (some_low + some_width)) < TOP
+        out = np.flatnonzero(same | (some_width < LEAST))
+        if not len(out):
+            return
+        at = out if at is None else at[out]
+        some_low, some_width, same = some_low.take(out), some_width.take(out), same.take(out)
+        if not same.all():
+            some_width = np.where(same, some_width, (~some_low + U(1)) & (LEAST - U(1)))
+        yield at, some_low
+        some_low, some_width = some_low << U(16), some_width << U(16)
+        low[at], width[at] = some_low, some_width
 
 
 def encode_ids(ids: np.ndarray) -> bytes:
@@ -136,7 +144,7 @@ def encode_ids(ids: np.ndarray) -> bytes:
     head = HEAD.pack(MAGIC, BLOCK, len(ids))
     if n == 0:
         return head
-    grid = np.zeros(n * BLOCK, U)
+    grid = np.zeros(n * BLOCK, np.int64)
     grid[: len(ids)] = ids
     grid = np.ascontiguousarray(grid.reshape(n, BLOCK).T)
     checks = np.array([zlib.crc32(ids[k : k + BLOCK].astype("<u4").tobytes()) for k in range(0, len(ids), BLOCK)], "<u4")
@@ -149,11 +157,9 @@ def encode_ids(ids: np.ndarray) -> bytes:
         width >>= U(TOTAL_BITS)
         low += start * width
         width *= share
-        while (at := _settled(low, width)) is not None:
-            out[at, sizes[at]] = low[at] >> TOP_SHIFT
+        for at, settled in _settled(low, width):
+            out[at, sizes[at]] = settled >> TOP_SHIFT
             sizes[at] += 1
-            low[at] <<= U(16)
-            width[at] <<= U(16)
         model.learn(row)
     for _ in range(4):
         out[np.arange(n), sizes] = low >> TOP_SHIFT
@@ -163,9 +169,6 @@ def encode_ids(ids: np.ndarray) -> bytes:
     return head + checks.tobytes() + sizes.astype("<u2").tobytes() + coded.tobytes()
 
 
-TOP_SHIFT = U(48)
-
-
 def decode_ids(data: bytes) -> np.ndarray:
     """The ids in ``data``. ``ValueError`` names the first block that does not match its checksum."""
     magic, block, total = HEAD.unpack_from(data)
@@ -193,11 +196,9 @@ def decode_ids(data: bytes) -> np.ndarray:
         grid[k] = ids
         low += start * width
         width *= share
-        while (moved := _settled(low, width)) is not None:
+        for moved, _ in _settled(low, width):
             code[moved] = code[moved] << U(16) | coded[np.minimum(at[moved], len(coded) - 1)]
             at[moved] += 1
-            low[moved] <<= U(16)
-            width[moved] <<= U(16)
         model.learn(ids)
     ids = np.ascontiguousarray(grid.T).ravel()[:total]
     for k in range(n):

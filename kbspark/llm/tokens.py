@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from kbspark.llm import words as W
 
-MAX_KNOWN = 1_000_000  # parts remembered by a worker; the memory starts afresh beyond that
+SLOT_BITS = 20  # places for remembered parts; a part takes the place of an earlier one
+MAX_IDS = 8_000_000  # ids remembered by a worker; the memory starts afresh beyond that
 
 
 class PartEncoder:
@@ -19,11 +20,17 @@ class PartEncoder:
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
+        special = {i: len(t.content.encode()) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # one character stands for each byte
+        for spelled, i in vocabulary.items():
+            self.n_bytes[i] = special.get(i, len(spelled))
         self._forget()
 
     def _forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)
-        self.places = np.zeros((2, 0), np.int64)  # start and length in ids
+        self.known = np.zeros(1 << SLOT_BITS, np.uint64)  # hash of the part in each place
+        self.starts = np.zeros(1 << SLOT_BITS, np.int64)  # of its ids in ``ids``
+        self.sizes = np.zeros(1 << SLOT_BITS, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def _parts(self, texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -39,28 +46,57 @@ class PartEncoder:
         begin = np.flatnonzero(begins)
         return begin, np.append(begin[1:], len(data)) if len(begin) else begin
 
+    def _encode(self, spelled: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some strings, and their number for each string."""
+        found = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.uint32), *found]), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _encode_joined(self, joined: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`_encode`, for parts that follow each other in ``joined`` and end at ``ends``."""
+        ids, _ = self._encode([joined.decode()])
+        reached = np.cumsum(self.n_bytes[ids])
+        last = np.searchsorted(reached, ends)
+        if len(ends) and (last[-1] >= len(ids) or (reached[last] != ends).any()):  # the tokenizer alters texts
+            return self._encode([joined[a:b].decode() for a, b in zip([0, *ends[:-1]], ends)])
+        return ids, np.diff(last, prepend=-1)
+
+    def _encode_new(self, texts: W.Texts, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add the ids of parts to ``self.ids``; return where they start there, and their number.
+
+        Parts from within texts are encoded as one string, which is much faster than one by one.
+        """
+        outer = np.isin(begin, texts.starts) | np.isin(end, texts.starts)
+        inner = ~outer
+        sizes = (end - begin)[inner]
+        ends = np.cumsum(sizes)
+        joined = texts.data[np.repeat(begin[inner] - ends + sizes, sizes) + np.arange(sizes.sum())]
+        inner_ids, inner_sizes = self._encode_joined(joined.tobytes(), ends)
+        outer_ids, outer_sizes = self._encode([texts.data[a:b].tobytes().decode() for a, b in zip(begin[outer], end[outer])])
+        found = np.concatenate([inner_sizes, outer_sizes])
+        order = np.concatenate([np.flatnonzero(inner), np.flatnonzero(outer)])
+        n_ids, starts = np.zeros((2, len(begin)), np.int64)
+        n_ids[order], starts[order] = found, len(self.ids) + np.cumsum(found) - found
+        self.ids = np.concatenate([self.ids, inner_ids, outer_ids])
+        return starts, n_ids
+
     def _look_up(self, texts: W.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where parts begin, and where their ids start in ``self.ids`` and how many they are."""
-        begin, end = self._parts(texts)
-        hashes, first, of = np.unique(W.span_hashes(texts.data, begin, end), return_index=True, return_inverse=True)
-        if len(self.known) > MAX_KNOWN:
+        if len(self.ids) > MAX_IDS:
             self._forget()
-        at = np.searchsorted(self.known, hashes)
-        new = np.ones(len(hashes), dtype=bool)
-        inside = at < len(self.known)
-        new[inside] = self.known[at[inside]] != hashes[inside]
-        if new.any():
-            data = texts.data.tobytes()
-            spelled = [data[b:e].decode() for b, e in zip(begin[first[new]], end[first[new]])]
-            encoded = [x.ids for x in self.tokenizer.encode_batch_fast(spelled, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            starts = len(self.ids) + np.cumsum(sizes) - sizes
-            self.ids = np.append(self.ids, np.fromiter((i for x in encoded for i in x), np.uint32, int(sizes.sum())))
-            self.places = np.insert(self.places, at[new], np.stack([starts, sizes]), axis=1)
-            self.known = np.insert(self.known, at[new], hashes[new])
-            at = np.searchsorted(self.known, hashes)
-        starts, sizes = self.places[:, at]
-        return begin, starts[of], sizes[of]
+        begin, end = self._parts(texts)
+        hashes = W.span_hashes(texts.data, begin, end)
+        place = (hashes & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
+        starts, sizes = self.starts[place], self.sizes[place]
+        missing = np.flatnonzero(self.known[place] != hashes)
+        if len(missing):
+            _, first, of = np.unique(hashes[missing], return_index=True, return_inverse=True)
+            new = missing[first]
+            new_starts, new_sizes = self._encode_new(texts, begin[new], end[new])
+            starts[missing], sizes[missing] = new_starts[of], new_sizes[of]
+            _, kept = np.unique(place[new], return_index=True)  # one part for each place
+            at = place[new[kept]]
+            self.known[at], self.starts[at], self.sizes[at] = hashes[new[kept]], new_starts[kept], new_sizes[kept]
+        return begin, starts, sizes
 
     def count(self, texts: W.Texts) -> np.ndarray:
         """The number of ids of each text."""
