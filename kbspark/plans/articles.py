@@ -21,7 +21,7 @@ from kbspark.operators.models import call_models
 from kbspark.sinks.files import exists, list_dirs, read_or_init_text, touch
 from kbspark.sinks.writers import append_ledger, append_new_objects, write_partition
 from kbspark.sources.ledger import read_ledger_csv, typed_ledger
-from kbspark.sources.objects import list_objects, read_texts
+from kbspark.sources.objects import ARTICLE_PREFIX, list_objects, read_texts
 
 log = logging.getLogger(__name__)
 
@@ -133,13 +133,13 @@ STAGED = "staged"
 RUN_DONE = "_RUN_DONE"
 
 
-def pending_texts(objects: DataFrame, ledger: DataFrame) -> DataFrame:
+def pending_texts(objects: DataFrame, ledger: DataFrame, prefix: str = ARTICLE_PREFIX) -> DataFrame:
     """Listed text objects not in the ledger, with their text: ``blob_path, file_name, text``.
 
     The ledger check runs on the narrow listing; content is joined back by path only for pending
     objects, so object bytes cross the network once.
     """
-    listing = list_objects(objects.select("blob_path"))
+    listing = list_objects(objects.select("blob_path"), prefix)
     pending = S.unprocessed_files(listing, ledger)
     with_content = objects.select("blob_path", "content").join(pending, on="blob_path")
     return read_texts(with_content).select("blob_path", "file_name", "text")
@@ -153,6 +153,7 @@ def stage_enrichment(
     run_id: str,
     processed_at: dt.datetime,
     backends: tuple | None = None,
+    prefix: str = ARTICLE_PREFIX,
 ) -> DataFrame:
     """Enrich pending texts once and write them under ``staging_root/staged/run_id=...``.
 
@@ -160,7 +161,7 @@ def stage_enrichment(
     an embedder factory, see :func:`kbspark.operators.models.call_models`).
     """
     spark = objects.sparkSession
-    pending = pending_texts(objects, ledger)
+    pending = pending_texts(objects, ledger, prefix)
     if backends is not None:
         enriched = call_models(spread(pending), *backends)
     else:
@@ -234,8 +235,9 @@ def silver_to_warehouse(
     backends: tuple | None = None,
     warehouse_format: str = "parquet",
     warehouse_options: dict[str, str] | None = None,
+    prefix: str = ARTICLE_PREFIX,
 ) -> tuple[str | None, DataFrame]:
-    """Classify and embed texts not in the ledger, write the warehouse run, then append the ledger.
+    """Classify and embed texts under ``prefix`` not in the ledger, write the warehouse run, then append the ledger.
 
     A run that was staged but not finished (a stop before, during or after its warehouse write) is
     finished first, from its staged rows, without calling any model again. Then a new run starts
@@ -267,7 +269,7 @@ def silver_to_warehouse(
         processed_at = now.replace(microsecond=now.microsecond // 1000 * 1000)
         _retries_failed(spark, staging_root, run_id, retry_failed)
         ledger = typed_ledger(read_ledger_sources(spark, base_ledger, ledger_target))
-        staged = stage_enrichment(objects, replies, ledger, staging_root, run_id, processed_at, backends)
+        staged = stage_enrichment(objects, replies, ledger, staging_root, run_id, processed_at, backends, prefix)
     if staged.limit(1).count() == 0:
         log.info("nothing pending; no writes")
         touch(spark, f"{run_path}/{RUN_DONE}")

@@ -35,11 +35,16 @@ from kbspark.functions import text as X
 from kbspark.operators import ann as ANN
 from kbspark.operators import quality as QA
 from kbspark.operators import search as Q
+from kbspark.operators.coverage import catalog_coverage as _coverage
+from kbspark.operators.model_client import call_article_models as _call_models, recorded_transport
+from kbspark.operators.topics import vector_topics
 from kbspark.plans import articles as PA
+from kbspark.plans import refresh as PR
 from kbspark.plans import tickets as PT
 from kbspark.session import new_work_dir
 from kbspark.sinks.collection import current_record
 from kbspark.sinks.files import exists
+from kbspark.sinks.writers import EXACT_CSV_OPTIONS, write_partition
 from kbspark.sources.ledger import read_ledger_csv
 
 
@@ -530,7 +535,20 @@ def retry_failed_enrichment(spark: SparkSession, root: str) -> DataFrame:
 def tickets_to_gold(spark: SparkSession, root: str) -> DataFrame:
     """Ticket files to one embedded gold run plus its rejects."""
     work = _work(spark, "gold")
-    return PT.tickets_to_gold(Tables(spark, root).ticket_results, f"{work}/gold", f"{work}/rejects")
+    return PT.tickets_to_gold(Tables(spark, root).ticket_results, f"{work}/gold", f"{work}/rejects").drop("fields")
+
+
+def ticket_run_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Each top-level field of the ticket files as a gold run keeps it, one row per file and field."""
+    work = _work(spark, "gold")
+    run = PT.tickets_to_gold(Tables(spark, root).ticket_results, f"{work}/gold", f"{work}/rejects")
+    fields = run.select("source_file", F.explode("fields").alias("field", "value"))
+    return fields.where(~F.col("field").isin("texto", "embeddings"))  # the run has its own
+
+
+def ticket_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Ten topics of the newest tickets by the direction of their vectors, to show which problems recur."""
+    return vector_topics(latest_run_rows(spark, root), "custom_id", "embeddings")
 
 
 def gold_to_collection(spark: SparkSession, root: str) -> DataFrame:
@@ -558,6 +576,61 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
     return both.select("kind", F.row_number().over(w_files).cast("int").alias("n"), "value")
 
 
+# ---------------------------------------------------------------- renewal and reach
+
+
+def call_article_models(spark: SparkSession, root: str) -> DataFrame:
+    """Every call to both article models, answered from the recorded replies."""
+    t = Tables(spark, root)
+    return _call_models(read_texts(spark, root).select("blob_path", "text"), recorded_transport(t.model_replies))
+
+
+def catalog_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Links of each help-centre category, and how many are stored, converted and processed."""
+    t = Tables(spark, root)
+    items = extract_catalog(spark, root).join(t.index_pages.select("page_id", "site"), on="page_id")
+    return _coverage(items, t.bronze_objects, t.text_objects, t.ledger)
+
+
+def crawl_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """The whole article flow in one run, from index pages to the warehouse, with catalog data."""
+    t = Tables(spark, root)
+    recorded = t.fetch_attempts
+    return PR.crawl_to_warehouse(
+        t.index_pages, lambda links: replay_fetch(links, recorded), t.bronze_objects, t.text_objects, t.ledger, t.model_replies, _work(spark, "flow")
+    )
+
+
+def refresh_stored_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Stored articles fetched again, and whether their text failed to come, changed or stayed."""
+    t = Tables(spark, root)
+    work = _work(spark, "refresh")
+    recorded = t.fetch_attempts
+    return PR.refresh_stored_pages(
+        t.index_pages, lambda links: replay_fetch(links, recorded), t.bronze_objects, t.text_objects, f"{work}/bronze", f"{work}/silver", f"{work}/staged"
+    )
+
+
+def reenrich_changed_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Texts that changed after they were processed, with their new results."""
+    t = Tables(spark, root)
+    work = _work(spark, "reenrich")
+    return PR.reenrich_changed_texts(
+        t.text_objects, typed_ledger(t.ledger), t.model_replies, f"{work}/warehouse", f"{work}/ledger", f"{work}/staged"
+    )
+
+
+def warehouse_formats(spark: SparkSession, root: str) -> DataFrame:
+    """One run's export rows appended to a Parquet and to a CSV warehouse, both read back."""
+    rows = warehouse_rows(spark, root)
+    work = _work(spark, "formats")
+    out = []
+    for name, options in (("parquet", {}), ("csv", EXACT_CSV_OPTIONS)):
+        path = write_partition(rows, f"{work}/{name}", "run_id", "first", name, options)
+        out.append(spark.read.schema(rows.schema).format(name).options(**options).load(path).select(F.lit(name).alias("format"), *rows.columns))
+    return out[0].unionByName(out[1]).select("format", "blob_path", "file_name", "classification", "embedding_json", "text_preview")
+
+
 # ---------------------------------------------------------------- data quality
 
 

@@ -15,6 +15,8 @@ log = logging.getLogger(__name__)
 # Text form of processed_at in the ledger: milliseconds and a numeric zone offset.
 LEDGER_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSxxx"
 DONE_MARKER = "_RUN_DONE"
+# CSV that gives every text back as it was, and keeps empty texts apart from NULL, which is written as \N.
+EXACT_CSV_OPTIONS = LEDGER_CSV_OPTIONS | {"quoteAll": "true", "emptyValue": "", "nullValue": "\\N"}
 
 
 def stored_keys(spark: SparkSession, target: str, key: str) -> DataFrame | None:
@@ -69,3 +71,19 @@ def write_partition(
     path = f"{target.rstrip('/')}/{column}={value}"
     rows.drop(column).write.mode("overwrite").format(file_format).options(**(options or {})).save(path)
     return path
+
+
+def newest_rows(rows: DataFrame, key: str, run: str = "run_id") -> DataFrame:
+    """One row per ``key``: that of its latest run. Run ids sort by time."""
+    return rows.join(rows.groupBy(key).agg(F.max(run).alias(run)), on=[key, run])
+
+
+def with_replacements(base: DataFrame, target: str, key: str = "blob_path") -> DataFrame:
+    """``base`` with the rows replaced by later runs written under ``target`` (see :func:`write_partition`).
+
+    A replacement costs a write of the changed rows only; readers merge them in by key.
+    """
+    if not exists(base.sparkSession, target):
+        return base
+    changed = newest_rows(base.sparkSession.read.parquet(target), key).select(*base.columns)
+    return base.join(changed.select(key), on=key, how="left_anti").unionByName(changed)

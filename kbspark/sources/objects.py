@@ -24,15 +24,16 @@ def list_objects(
     prefix: str = ARTICLE_PREFIX,
     suffix: str = TEXT_SUFFIX,
     ignore_case: bool = True,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``file_name, blob_path`` of objects under a plain string prefix with the given suffix.
+    """``file_name, blob_path`` and the columns ``keep`` of objects under a plain string prefix with the given suffix.
 
     The prefix is a string prefix (``knowledge_base`` also matches ``knowledge_base_old/``).
     Content plays no part, so empty and unreadable objects are listed. An empty listing is not an
     error. Both filters are pushed into the scan as ``StartsWith``/``EndsWith`` where possible.
     """
     return listing.where(has_prefix("blob_path", prefix) & has_suffix("blob_path", suffix, ignore_case)).select(
-        basename("blob_path").alias("file_name"), "blob_path"
+        basename("blob_path").alias("file_name"), "blob_path", *keep
     )
 
 
