@@ -44,12 +44,18 @@ PROBE_SCHEMA = StructType(
 
 
 def build_ivf(points: DataFrame, dim: int, n_lists: int | None = None, seed: int = 7, max_iter: int = 8):
-    """Cluster searchable points; returns ``(assigned points with list_id, centroids array)``."""
+    """Cluster searchable points; returns ``(assigned points with list_id, centroids array)``.
+
+    Raises if the centres of the ``n_lists`` asked for are too large to send to the executors.
+    """
+    most = MAX_CENTROID_BYTES // (8 * max(dim, 1))
+    if n_lists is not None and n_lists > most:
+        raise ValueError(f"{n_lists} lists of {dim} dimensions are too many; the limit is {most}")
     pts = searchable_points(points, "vector").select("id", "vector")
     n = pts.count()
     if n_lists is None:
         n_lists = max(1, int(round(math.sqrt(n))))
-    n_lists = max(1, min(n_lists, n, MAX_CENTROID_BYTES // (8 * max(dim, 1))))
+    n_lists = max(1, min(n_lists, n, most))
     features = pts.withColumn("features", array_to_vector("vector"))
     model = KMeans(
         k=n_lists, distanceMeasure="cosine", seed=seed, maxIter=max_iter, initMode="random",
