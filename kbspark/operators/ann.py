@@ -1,12 +1,9 @@
 """Approximate cosine search through an inverted-file (IVF) index.
 
-Points are clustered with Spark ML's distributed k-means (cosine distance) into ``n_lists``
-lists and stored partitioned by list id, with a small centroid table beside them. Each question
-probes its ``n_probe`` nearest centroids; the probe table is broadcast (in chunks of a checked
-size) and joined on the list id, so the stored points are never shuffled and dynamic partition
-pruning reads only probed lists. An exact cosine re-ranks the candidates. The centroid matrix is
-``n_lists x dim`` and its size is capped. Recall grows with ``n_probe``; ``n_probe = n_lists`` is
-exact.
+Points are clustered with Spark ML's distributed k-means (cosine distance) into lists, which are stored with
+a small table of their centres and sizes. A question is compared exactly with the points of the lists nearest
+to it. How many lists that takes is measured when the index is built: the fewest that hold
+``RECALL`` of the true neighbours of a sample of points.
 """
 
 from __future__ import annotations
@@ -15,145 +12,129 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType
 
-from kbspark.functions.vectors import dot, l2_norm
+from kbspark.operators import search as S
 from kbspark.session import new_work_dir, ship_package
 from kbspark.sinks.files import exists
-from kbspark.operators.search import TOP_K, rank_candidates, searchable_points, valid_questions
 
-# Largest centroid matrix sent to executors, in bytes of float64 values.
+# Largest matrix of centres sent to executors, in bytes of float64 values.
 MAX_CENTROID_BYTES = 256 * 1024 * 1024
-# Share of lists each question probes by default.
-DEFAULT_PROBE_SHARE = 0.5
-# Largest probe table (question vectors repeated per probed list) broadcast at once, in bytes.
-MAX_PROBE_BYTES = 128 * 1024 * 1024
+# Share of the true neighbours that the lists searched should hold, and the number of points it is measured on.
+RECALL = 0.97
+RECALL_POINTS = 256
+# Points of a list that one cell takes, on average.
+CELL_POINTS = 100_000
+# Tasks that write the points of one list.
+LIST_WRITERS = 4
 
-PROBE_SCHEMA = StructType(
-    [
-        StructField("question_id", LongType()),
-        StructField("list_id", IntegerType()),
-        StructField("qv", ArrayType(FloatType())),
-    ]
-)
 
+def _clustered(points: DataFrame, dim: int, n_lists: int | None, seed: int = 7, max_iter: int = 8) -> tuple[DataFrame, np.ndarray]:
+    """Points with their ``list_id``, and the centres as unit vectors.
 
-def build_ivf(points: DataFrame, dim: int, n_lists: int | None = None, seed: int = 7, max_iter: int = 8):
-    """Cluster searchable points; returns ``(assigned points with list_id, centroids array)``.
-
-    Raises if the centres of the ``n_lists`` asked for are too large to send to the executors.
+    Raises if the centres of ``n_lists`` lists are too large to send to the executors. By default there
+    are as many lists as the square root of the number of points.
     """
-    most = MAX_CENTROID_BYTES // (8 * max(dim, 1))
-    if n_lists is not None and n_lists > most:
-        raise ValueError(f"{n_lists} lists of {dim} dimensions are too many; the limit is {most}")
-    pts = searchable_points(points, "vector").select("id", "vector")
-    n = pts.count()
-    if n_lists is None:
-        n_lists = max(1, int(round(math.sqrt(n))))
-    n_lists = max(1, min(n_lists, n, most))
-    features = pts.withColumn("features", array_to_vector("vector"))
+    n = points.count()
+    n_lists = max(1, min(n_lists or round(math.sqrt(n)), n))
+    if 8 * dim * n_lists > MAX_CENTROID_BYTES:
+        raise ValueError(f"{n_lists} lists of {dim} dimensions are too many; the limit is {MAX_CENTROID_BYTES // (8 * dim)}")
+    features = points.withColumn("features", array_to_vector("vector"))
     model = KMeans(
         k=n_lists, distanceMeasure="cosine", seed=seed, maxIter=max_iter, initMode="random",
         featuresCol="features", predictionCol="list_id",
     ).fit(features)
-    assigned = model.transform(features).select("id", "vector", F.col("list_id").cast("int"))
-    centroids = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
-    centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-300)
-    return assigned, centroids
+    centres = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])
+    centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
+    return model.transform(features).select("id", "vector", F.col("list_id").cast("int")), centres
 
 
-def probe_lists(questions: DataFrame, centroids: np.ndarray, n_probe: int, vector_col: str = "embedding") -> DataFrame:
-    """``question_id, list_id, qv``: the ``n_probe`` lists nearest each question."""
-    spark = questions.sparkSession
-    ship_package(spark)
-    b_cent = spark.sparkContext.broadcast(centroids)
+def _lists_needed(lists: DataFrame, centres: np.ndarray, dim: int, k: int) -> int:
+    """The fewest lists, nearest first, that hold ``RECALL`` of the neighbours of some points."""
+    sample = lists.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(RECALL_POINTS)
+    asked = {row.id: np.asarray(row.vector, np.float64) for row in sample.collect()}
+    near = S.cosine_top_k(lists, sample, dim, k + 1, question_key="id", question_vector="vector").where("question_id <> id")
+    places = []
+    for row in near.join(lists.select("id", "list_id"), "id").select("question_id", "list_id").collect():  # k for each of the sample
+        likeness = centres @ asked[row.question_id]
+        places.append(1 + int((likeness > likeness[row.list_id]).sum()))
+    return int(np.quantile(places, RECALL, method="higher")) if places else 1
 
-    def probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cent = b_cent.value
-        take = min(n_probe, len(cent))
-        for batch in batches:
-            if batch.empty:
-                continue
-            q = np.stack(batch[vector_col].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
-            q /= np.linalg.norm(q, axis=1, keepdims=True)
-            nearest = np.argsort(-(q @ cent.T), axis=1, kind="stable")[:, :take]
-            yield pd.DataFrame(
-                {
-                    "question_id": np.repeat(batch["question_id"].to_numpy(dtype=np.int64), take),
-                    "list_id": nearest.reshape(-1).astype(np.int32),
-                    "qv": np.repeat(batch[vector_col].to_numpy(), take),
-                }
-            )
-
-    return questions.select(F.col("question_id").cast("long"), vector_col).mapInPandas(probe, PROBE_SCHEMA)
-
-
-def write_ivf_index(points: DataFrame, dim: int, target: str, n_lists: int | None = None) -> None:
-    """Build the index and store it: points partitioned by ``list_id`` and a small centroid table."""
+
+def write_ivf_index(points: DataFrame, dim: int, target: str, n_lists: int | None = None, k: int = S.TOP_K) -> None:
+    """Build the index and store it in ``target``: the points by list, and a row for each list."""
     spark = points.sparkSession
-    assigned, centroids = build_ivf(points, dim, n_lists)
-    assigned.write.mode("overwrite").partitionBy("list_id").parquet(f"{target}/lists")
-    rows = [(i, c.tolist()) for i, c in enumerate(centroids)]
-    spark.createDataFrame(rows, "list_id int, centroid array<double>").coalesce(1).write.mode("overwrite").parquet(
-        f"{target}/centroids"
-    )
+    assigned, centres = _clustered(S.searchable_points(points).select("id", "vector"), dim, n_lists)
+    dealt = assigned.repartition(S.n_tasks(points), "list_id", S.bucket("id", LIST_WRITERS))
+    dealt.write.mode("overwrite").partitionBy("list_id").parquet(f"{target}/lists")
+    lists = spark.read.parquet(f"{target}/lists")
+    sizes = {row.list_id: row["count"] for row in lists.groupBy("list_id").count().collect()}
+    n_probe = _lists_needed(lists, centres, dim, k)
+    rows = [(i, c.tolist(), -(-sizes.get(i, 0) // CELL_POINTS), n_probe) for i, c in enumerate(centres)]
+    spark.createDataFrame(rows, "list_id int, centroid array<double>, n_cells int, n_probe int").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(f"{target}/centroids")
 
 
-def read_centroids(spark, target: str) -> np.ndarray:
-    """The centroid matrix; its size was checked when the index was built."""
-    rows = spark.read.parquet(f"{target}/centroids").orderBy("list_id").collect()
-    return np.array([r["centroid"] for r in rows], dtype=np.float64)
+def _probes(questions: DataFrame, centres: np.ndarray, n_probe: int) -> DataFrame:
+    """Each question with each of the ``n_probe`` lists nearest to it: ``id, vector, list_id``."""
+    ship_package(questions.sparkSession)
+    sent = questions.sparkSession.sparkContext.broadcast(centres)
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                vectors = np.stack(batch.column("vector").to_numpy(zero_copy_only=False)).astype(np.float64)
+                lists = np.argsort(-(vectors @ sent.value.T), axis=1, kind="stable")[:, :n_probe].astype(np.int32)
+                yield batch.append_column("lists", pa.array(list(lists), pa.list_(pa.int32())))
+
+    schema = questions.select("id", "vector").schema.add("lists", ArrayType(IntegerType()))
+    return questions.select("id", "vector").mapInArrow(nearest, schema).select("id", "vector", F.explode("lists").alias("list_id"))
 
 
 def search_ivf_index(
-    spark,
+    spark: SparkSession,
     target: str,
     questions: DataFrame,
     dim: int,
-    k: int = TOP_K,
+    k: int = S.TOP_K,
     n_probe: int | None = None,
     question_vector: str = "embedding",
 ) -> DataFrame:
     """Top-k per valid question from a stored index: ``question_id, rank, id, score``.
 
-    The probe table (questions x probed lists) is the broadcast side, in chunks of a checked byte
-    size, so the stored points are never shuffled; dynamic partition pruning skips the lists no
-    question probes.
+    ``n_probe`` lists are searched for each question, by default as many as the index found to be needed.
     """
-    centroids = read_centroids(spark, target)
-    n_probe = n_probe or max(1, int(math.ceil(len(centroids) * DEFAULT_PROBE_SHARE)))
-    qs = valid_questions(questions, dim, question_vector).select("question_id", question_vector)
-    n_q = qs.count()
-    per_chunk = max(1, MAX_PROBE_BYTES // (4 * dim * n_probe))
-    n_chunks = max(1, -(-n_q // per_chunk))
-    lists = spark.read.parquet(f"{target}/lists")
-    parts = []
-    for chunk in range(n_chunks):
-        part = qs if n_chunks == 1 else qs.where(F.pmod(F.xxhash64("question_id"), F.lit(n_chunks)) == chunk)
-        probes = probe_lists(part, centroids, n_probe, question_vector)
-        pairs = lists.join(F.broadcast(probes), on="list_id")
-        parts.append(
-            pairs.select(
-                "question_id", "id",
-                F.try_divide(dot("qv", "vector"), l2_norm("qv") * l2_norm("vector")).alias("score"),
-            )
-        )
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    return rank_candidates(candidates, k)
+    rows = spark.read.parquet(f"{target}/centroids").orderBy("list_id").collect()  # bounded when the index was built
+    centres = np.array([row.centroid for row in rows], dtype=np.float64)
+    valid = S.valid_questions(questions, dim, vector_col=question_vector)
+    groups = S.n_groups(valid)
+    first = np.cumsum([0, *(row.n_cells for row in rows)]).tolist()
+    cells = spark.createDataFrame([(row.list_id, first[k], row.n_cells) for k, row in enumerate(rows)], "list_id int, first int, n_cells int")
+    asked = _probes(valid, centres, n_probe or rows[0].n_probe).join(cells.where("n_cells > 0"), "list_id")
+    asked = asked.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("n_cells") - 1)))
+    group = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+    points = spark.read.parquet(f"{target}/lists").join(cells, "list_id").withColumn("group", group)
+    return S.rank_candidates(
+        S.match_cells(
+            asked.withColumn("cell", S.bucket("id", groups) * first[-1] + F.col("first") + F.col("place")),
+            points.withColumn("cell", F.col("group") * first[-1] + F.col("first") + S.bucket("id", F.col("n_cells"))),
+            lambda n: S.TopK(n, k),
+        ),
+        k,
+    )
 
 
 def ivf_top_k(
     points: DataFrame,
     questions: DataFrame,
     dim: int,
-    k: int = TOP_K,
+    k: int = S.TOP_K,
     n_lists: int | None = None,
     n_probe: int | None = None,
     question_vector: str = "embedding",
@@ -167,5 +148,5 @@ def ivf_top_k(
     spark = points.sparkSession
     target = index_dir or new_work_dir(spark, "ivf")
     if not (exists(spark, f"{target}/lists/_SUCCESS") and exists(spark, f"{target}/centroids/_SUCCESS")):
-        write_ivf_index(points, dim, target, n_lists)
+        write_ivf_index(points, dim, target, n_lists, k)
     return search_ivf_index(spark, target, questions, dim, k, n_probe, question_vector)

@@ -1,39 +1,32 @@
 """Cosine search over a vector collection: exact top-k and threshold pairs.
 
-Questions are the small side. They are sent to executors as broadcast NumPy matrices in chunks of
-a checked byte size; every partition of points is scanned with one matrix product per Arrow batch
-and keeps only its own best candidates. A distributed top-k per question then merges the partial
-results. No cross join is planned and no pair list is materialised beyond the candidates.
+Questions and points are both dealt to cells on the executors; a task compares the questions of a cell with
+the points of the same cell, by matrix products over small tiles. A task holds the questions of one cell, whose
+number is bounded, and the points stream past them. No vector passes through the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from kbspark.functions.vectors import is_zero_vector
-from kbspark.session import ship_package
+from kbspark.session import new_work_dir, ship_package
 
 TOP_K = 5
 SIMILARITY_THRESHOLD = 0.8
 SCORE_DECIMALS = 6
-# Largest question chunk sent to executors at once, in bytes of float64 vectors.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-# Largest question count per chunk, which bounds the score matrix of one Arrow batch.
-MAX_CHUNK_QUESTIONS = 2048
+# Questions of a group, on average: about 130 MB of vectors with 1024 dimensions.
+GROUP_QUESTIONS = 16_384
+# Question and point pairs scored at once.
+TILE_PAIRS = 1 << 20
 
-MATCH_SCHEMA = StructType(
-    [
-        StructField("question_id", LongType()),
-        StructField("id", LongType()),
-        StructField("score", DoubleType()),
-    ]
-)
+MATCHES = "question_id bigint, id bigint, score double"
+Found = tuple[np.ndarray, np.ndarray, np.ndarray]  # places of questions, ids of points, scores
 
 
 def searchable_points(points: DataFrame, vector_col: str = "vector") -> DataFrame:
@@ -41,94 +34,126 @@ def searchable_points(points: DataFrame, vector_col: str = "vector") -> DataFram
     return points.where(F.col(vector_col).isNotNull() & ~is_zero_vector(vector_col))
 
 
-def valid_questions(questions: DataFrame, dim: int, vector_col: str = "embedding") -> DataFrame:
-    """Questions whose vector is present, not all zero and of the collection's size."""
+def valid_questions(questions: DataFrame, dim: int, key: str = "question_id", vector_col: str = "embedding") -> DataFrame:
+    """``id, vector`` of questions whose vector is present, not all zero and of the collection's size.
+
+    They are stored in shared storage first, so what made them runs once however often they are read.
+    """
     v = F.col(vector_col)
-    return questions.where(v.isNotNull() & (F.size(v) == dim) & ~is_zero_vector(v))
-
-
-def _question_chunks(questions: DataFrame, key: str, vector_col: str, dim: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield ``(ids, unit vectors)`` chunks, each under the byte and count limits."""
-    n = questions.count()
-    if n == 0:
-        return
-    per_chunk = max(1, min(MAX_CHUNK_QUESTIONS, MAX_BROADCAST_BYTES // (8 * max(dim, 1))))
-    n_chunks = -(-n // per_chunk)
-    keyed = questions.select(F.col(key).cast("long").alias("qid"), F.col(vector_col).alias("qv"))
-    if n_chunks > 1:
-        keyed = keyed.withColumn("_chunk", F.pmod(F.xxhash64("qid"), F.lit(n_chunks)))
-    for chunk in range(n_chunks):
-        part = keyed if n_chunks == 1 else keyed.where(F.col("_chunk") == chunk)
-        rows = part.select("qid", "qv").collect()
-        if not rows:
-            continue
-        ids = np.array([r["qid"] for r in rows], dtype=np.int64)
-        mat = np.array([r["qv"] for r in rows], dtype=np.float64)
-        mat /= np.linalg.norm(mat, axis=1, keepdims=True)
-        yield ids, mat
-
-
-def _unit_rows(vectors: pd.Series) -> np.ndarray:
-    mat = np.stack(vectors.map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
-    return mat / np.linalg.norm(mat, axis=1, keepdims=True)
-
-
-def _partial_top_k(points: DataFrame, id_col: str, vector_col: str, qids, qmat, k: int) -> DataFrame:
-    spark = points.sparkSession
-    ship_package(spark)
-    b_ids = spark.sparkContext.broadcast(qids)
-    b_mat = spark.sparkContext.broadcast(qmat)
-    step = 10.0 ** (-SCORE_DECIMALS)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        q_ids, q_mat = b_ids.value, b_mat.value
-        kept_ids: list[np.ndarray] = []
-        kept_scores: list[np.ndarray] = []
+    path = new_work_dir(questions.sparkSession, "questions")
+    valid = questions.where(v.isNotNull() & (F.size(v) == dim) & ~is_zero_vector(v))
+    valid.select(F.col(key).cast("bigint").alias("id"), v.alias("vector")).write.parquet(path)
+    return questions.sparkSession.read.parquet(path)
+
+
+def n_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def n_groups(questions: DataFrame) -> int:
+    """Into how many groups questions are divided, so that a task can hold those of one group."""
+    return -(-questions.count() // GROUP_QUESTIONS) or 1
+
+
+def bucket(key: str, n: int | Column) -> Column:
+    """A number from 0 to ``n - 1`` for each value of ``key``, spread evenly."""
+    return F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
+
+
+class TopK:
+    """The ``k`` best points of each question. Points must come in ascending order of id."""
+
+    def __init__(self, n_questions: int, k: int):
+        self.k, self.scores, self.ids = k, np.full((n_questions, k), -np.inf), np.zeros((n_questions, k), np.int64)
+
+    def add(self, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in the scores of some points; of equal rounded scores, the smaller id stays."""
+        gains = np.flatnonzero(np.round(scores.max(axis=1), SCORE_DECIMALS) > np.round(self.scores[:, -1], SCORE_DECIMALS))
+        joined = np.hstack([self.scores[gains], scores[gains]])
+        names = np.hstack([self.ids[gains], np.broadcast_to(ids, (len(gains), len(ids)))])
+        best = np.argsort(-np.round(joined, SCORE_DECIMALS), axis=1, kind="stable")[:, : self.k]
+        self.scores[gains], self.ids[gains] = np.take_along_axis(joined, best, 1), np.take_along_axis(names, best, 1)
+
+    def rest(self) -> Found:
+        question, place = np.nonzero(self.scores > -np.inf)
+        return question, self.ids[question, place], self.scores[question, place]
+
+
+class Reaching:
+    """All points that reach a threshold."""
+
+    def __init__(self, threshold: float):
+        self.threshold = threshold
+
+    def add(self, ids: np.ndarray, scores: np.ndarray) -> Found:
+        question, point = np.nonzero(scores >= self.threshold)
+        return question, ids[point], scores[question, point]
+
+    def rest(self) -> None:
+        return None
+
+
+def _unit_rows(vectors: pa.Array) -> np.ndarray:
+    rows = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def match_cells(questions: DataFrame, points: DataFrame, new_matcher: Callable[[int], TopK | Reaching]) -> DataFrame:
+    """Compare all questions of each cell with all its points: ``question_id, id, score``.
+
+    Both frames have ``cell int, id bigint, vector``. ``new_matcher`` makes what picks the matches, from the
+    number of questions in a cell.
+    """
+    ship_package(points.sparkSession)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
+        """Rows that follow each other and are of one cell and kind."""
         for batch in batches:
-            if batch.empty:
+            cells, kinds = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("cell", "is_point"))
+            cuts = np.flatnonzero((np.diff(cells) != 0) | (np.diff(kinds.astype(np.int8)) != 0)) + 1
+            for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+                if b > a:
+                    yield cells[a], kinds[a], batch.column("id")[a:b].to_numpy(), _unit_rows(batch.column("vector")[a:b])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def table(found: Found) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(names[found[0]]), pa.array(found[1]), pa.array(found[2])], ["question_id", "id", "score"])
+
+        cell, waiting, matcher = None, [], None
+        for at, is_point, ids, vectors in runs(batches):
+            if at != cell:
+                if matcher and (found := matcher.rest()):
+                    yield table(found)
+                cell, waiting, matcher = at, [], None
+            if not is_point:
+                waiting.append((ids, vectors))
                 continue
-            scores = _unit_rows(batch[vector_col]) @ q_mat.T  # (points, questions)
-            kept_ids.append(batch[id_col].to_numpy(dtype=np.int64))
-            kept_scores.append(scores)
-            if sum(len(i) for i in kept_ids) > 4 * max(k, 1) * 64:
-                kept_ids, kept_scores = _shrink(kept_ids, kept_scores, k, step)
-        if not kept_ids:
-            return
-        ids, scores = _shrink(kept_ids, kept_scores, k, step)
-        ids, scores = ids[0], scores[0]
-        rows_q, rows_p, rows_s = [], [], []
-        for j in range(scores.shape[1]):
-            col = scores[:, j]
-            keep = _candidates(col, ids, k, step)
-            rows_q.append(np.full(len(keep), q_ids[j], dtype=np.int64))
-            rows_p.append(ids[keep])
-            rows_s.append(col[keep])
-        yield pd.DataFrame(
-            {"question_id": np.concatenate(rows_q), "id": np.concatenate(rows_p), "score": np.concatenate(rows_s)}
-        )
-
-    return points.select(F.col(id_col).cast("long").alias(id_col), vector_col).mapInPandas(scan, MATCH_SCHEMA)
-
-
-def _candidates(col: np.ndarray, ids: np.ndarray, k: int, step: float) -> np.ndarray:
-    """Indices that can be in the top-k of one question: the k best by (rounded score desc, id asc),
-    plus anything within one rounding step of the k-th, so engine rounding differences cannot drop
-    a true member."""
-    if len(col) <= k:
-        return np.arange(len(col))
-    rounded = np.round(col, SCORE_DECIMALS)
-    order = np.lexsort((ids, -rounded))
-    kth = rounded[order[k - 1]]
-    return np.nonzero(rounded >= kth - step)[0]
-
-
-def _shrink(kept_ids, kept_scores, k, step):
-    ids = np.concatenate(kept_ids)
-    scores = np.vstack(kept_scores)
-    keep = np.zeros(len(ids), dtype=bool)
-    for j in range(scores.shape[1]):
-        keep[_candidates(scores[:, j], ids, k, step)] = True
-    return [ids[keep]], [scores[keep]]
+            if waiting:
+                names, asked = np.concatenate([x for x, _ in waiting]), np.concatenate([x for _, x in waiting])
+                matcher, waiting = new_matcher(len(names)), []
+            if matcher:
+                step = max(1, TILE_PAIRS // len(names))
+                for k in range(0, len(ids), step):
+                    if found := matcher.add(ids[k : k + step], asked @ vectors[k : k + step].T):
+                        yield table(found)
+        if matcher and (found := matcher.rest()):
+            yield table(found)
+
+    rows = questions.select("cell", F.lit(False).alias("is_point"), "id", "vector").unionByName(
+        points.select("cell", F.lit(True).alias("is_point"), "id", "vector")
+    )
+    dealt = rows.repartitionById(n_tasks(points), "cell").sortWithinPartitions("cell", "is_point", "id")
+    return dealt.mapInArrow(scan, MATCHES)
+
+
+def _match_all(questions: DataFrame, points: DataFrame, id_col: str, vector_col: str, new_matcher: Callable[[int], TopK | Reaching]) -> DataFrame:
+    """Compare every question with every point: each cell has one group of questions and one share of the points."""
+    groups, shares = n_groups(questions), n_tasks(points)
+    asked = questions.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    asked = asked.withColumn("cell", bucket("id", groups) * shares + F.col("share"))
+    pts = searchable_points(points, vector_col).select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))
+    pts = pts.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    return match_cells(asked, pts.withColumn("cell", F.col("group") * shares + bucket("id", shares)), new_matcher)
 
 
 def rank_candidates(candidates: DataFrame, k: int) -> DataFrame:
@@ -149,16 +174,8 @@ def cosine_top_k(
     question_vector: str = "embedding",
 ) -> DataFrame:
     """Exact cosine top-k points per valid question: ``question_id, rank, id, score``."""
-    pts = searchable_points(points, vector_col)
-    qs = valid_questions(questions, dim, question_vector)
-    parts = [_partial_top_k(pts, id_col, vector_col, ids, mat, k) for ids, mat in _question_chunks(qs, question_key, question_vector, dim)]
-    spark = points.sparkSession
-    if not parts:
-        return spark.createDataFrame([], "question_id bigint, rank int, id bigint, score double")
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    return rank_candidates(candidates, k)
+    valid = valid_questions(questions, dim, question_key, question_vector)
+    return rank_candidates(_match_all(valid, points, id_col, vector_col, lambda n: TopK(n, k)), k)
 
 
 def similar_pairs(
@@ -172,31 +189,5 @@ def similar_pairs(
     question_vector: str = "embedding",
 ) -> DataFrame:
     """Every ``(question_id, id, score)`` whose cosine reaches ``threshold``."""
-    pts = searchable_points(points, vector_col).select(F.col(id_col).cast("long").alias(id_col), vector_col)
-    spark = points.sparkSession
-    ship_package(spark)
-    out = None
-    for qids, qmat in _question_chunks(valid_questions(questions, dim, question_vector), question_key, question_vector, dim):
-        b_ids = spark.sparkContext.broadcast(qids)
-        b_mat = spark.sparkContext.broadcast(qmat)
-
-        def scan(batches: Iterator[pd.DataFrame], b_ids=b_ids, b_mat=b_mat) -> Iterator[pd.DataFrame]:
-            q_ids, q_mat = b_ids.value, b_mat.value
-            for batch in batches:
-                if batch.empty:
-                    continue
-                scores = _unit_rows(batch[vector_col]) @ q_mat.T
-                p_idx, q_idx = np.nonzero(scores >= threshold)
-                yield pd.DataFrame(
-                    {
-                        "question_id": q_ids[q_idx],
-                        "id": batch[id_col].to_numpy(dtype=np.int64)[p_idx],
-                        "score": scores[p_idx, q_idx],
-                    }
-                )
-
-        part = pts.mapInPandas(scan, MATCH_SCHEMA)
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return spark.createDataFrame([], MATCH_SCHEMA)
-    return out
+    valid = valid_questions(questions, dim, question_key, question_vector)
+    return _match_all(valid, points, id_col, vector_col, lambda n: Reaching(threshold))

@@ -3,7 +3,9 @@
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from kbspark.operators import search
 from kbspark.operators.ann import ivf_top_k
 from kbspark.operators.search import cosine_top_k, similar_pairs
 
@@ -82,3 +84,20 @@ def test_ivf_index_is_reused(spark, scratch_dir):
     again = {(r.question_id, r.id) for r in ivf_top_k(pdf, qdf, dim=16, k=5, index_dir=f"{scratch_dir}/ix").collect()}
     assert first == again
     assert os.path.getmtime(f"{scratch_dir}/ix/centroids/_SUCCESS") == mtime
+
+
+def test_many_equal_points_and_several_question_groups(spark, monkeypatch):
+    """Ties go to the smaller ids however often a vector repeats, also when questions are divided."""
+    monkeypatch.setattr(search, "GROUP_QUESTIONS", 2)
+    points = spark.range(3000).select("id", F.array(F.lit(1.0), (F.col("id") >= 2990).cast("double")).alias("vector"))
+    questions = spark.range(5).select(F.col("id").alias("question_id"), F.array(F.lit(1.0), F.lit(0.0)).alias("embedding"))
+    got = cosine_top_k(points, questions, dim=2, k=3).orderBy("question_id", "rank").collect()
+    assert [(r.question_id, r.rank, r.id) for r in got] == [(q, k + 1, k) for q in range(5) for k in range(3)]
+    assert similar_pairs(points, questions, dim=2, threshold=0.9).count() == 5 * 2990
+
+
+def test_no_questions_or_points(spark):
+    _, _, points, questions = make(spark, n=20, nq=2)
+    for search_for in (cosine_top_k, similar_pairs):
+        assert search_for(points, questions.limit(0), dim=16).count() == 0
+        assert search_for(points.limit(0), questions, dim=16).count() == 0
