@@ -17,7 +17,6 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from kbspark.operators import search as S
 from kbspark.session import new_work_dir, ship_package
@@ -82,7 +81,7 @@ def write_ivf_index(points: DataFrame, dim: int, target: str, n_lists: int | Non
 
 
 def _probes(questions: DataFrame, centres: np.ndarray, n_probe: int) -> DataFrame:
-    """Each question with each of the ``n_probe`` lists nearest to it: ``id, vector, list_id``."""
+    """``id, list_id``: each question with the ``n_probe`` lists nearest to it, kept in shared storage."""
     ship_package(questions.sparkSession)
     sent = questions.sparkSession.sparkContext.broadcast(centres)
 
@@ -91,10 +90,12 @@ def _probes(questions: DataFrame, centres: np.ndarray, n_probe: int) -> DataFram
             if batch.num_rows:
                 vectors = np.stack(batch.column("vector").to_numpy(zero_copy_only=False)).astype(np.float64)
                 lists = np.argsort(-(vectors @ sent.value.T), axis=1, kind="stable")[:, :n_probe].astype(np.int32)
-                yield batch.append_column("lists", pa.array(list(lists), pa.list_(pa.int32())))
+                ids = np.repeat(batch.column("id").to_numpy(), lists.shape[1])
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(lists.ravel())], ["id", "list_id"])
 
-    schema = questions.select("id", "vector").schema.add("lists", ArrayType(IntegerType()))
-    return questions.select("id", "vector").mapInArrow(nearest, schema).select("id", "vector", F.explode("lists").alias("list_id"))
+    path = new_work_dir(questions.sparkSession, "probes")
+    questions.select("id", "vector").mapInArrow(nearest, "id bigint, list_id int").distinct().write.parquet(path)
+    return questions.sparkSession.read.parquet(path)
 
 
 def search_ivf_index(
@@ -116,13 +117,13 @@ def search_ivf_index(
     groups = S.n_groups(valid)
     first = np.cumsum([0, *(row.n_cells for row in rows)]).tolist()
     cells = spark.createDataFrame([(row.list_id, first[k], row.n_cells) for k, row in enumerate(rows)], "list_id int, first int, n_cells int")
-    asked = _probes(valid, centres, n_probe or rows[0].n_probe).join(cells.where("n_cells > 0"), "list_id")
-    asked = asked.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("n_cells") - 1)))
-    group = F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
-    points = spark.read.parquet(f"{target}/lists").join(cells, "list_id").withColumn("group", group)
+    probes = _probes(valid, centres, n_probe or rows[0].n_probe).withColumn("group", S.bucket("id", groups)).join(cells.where("n_cells > 0"), "list_id")
+    asked = probes.join(valid, "id").withColumn("place", F.explode(F.sequence(F.lit(0), F.col("n_cells") - 1)))
+    searched = probes.select("list_id", "group", "first", "n_cells").distinct()  # other lists stay behind
+    points = spark.read.parquet(f"{target}/lists").join(searched, "list_id")
     return S.rank_candidates(
         S.match_cells(
-            asked.withColumn("cell", S.bucket("id", groups) * first[-1] + F.col("first") + F.col("place")),
+            asked.withColumn("cell", F.col("group") * first[-1] + F.col("first") + F.col("place")),
             points.withColumn("cell", F.col("group") * first[-1] + F.col("first") + S.bucket("id", F.col("n_cells"))),
             lambda n: S.TopK(n, k),
         ),
