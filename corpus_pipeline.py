@@ -23,11 +23,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 
 def frequent_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop lines that ten or more documents share; every document stays, if need be with an empty text."""
+    """Drop lines that ten or more documents share from all but the first of them.
+
+    Every document stays, if need be with an empty text.
+    """
     index = line_dedup.add_documents(line_dedup.empty_index(spark, least=10), docs)
     doc, text = F.col("doc"), F.col("lines.text")
     changed = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return line_dedup.drop_lines(docs, index).select(*(changed.get(name, doc[name]).alias(name) for name in docs.columns))
+    return line_dedup.drop_lines(docs, index, keep_first=True).select(*(changed.get(name, doc[name]).alias(name) for name in docs.columns))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -225,21 +225,39 @@ def remove_documents(index: LineIndex, docs: DataFrame) -> LineIndex:
     return _update(index, docs, -1)
 
 
-def drop_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
+def _without_first(places: DataFrame) -> DataFrame:
+    """``places`` (``doc_id, mark, a, b``) without the first document of each key."""
+    places = _stored(places, "frequent-line-places")
+    first = places.groupBy("a", "b").agg(F.min(F.struct("doc_id", "mark")).alias("first"))
+    first = first.select(F.col("a").alias("first_a"), F.col("b").alias("first_b"), "first.*").withColumnsRenamed({"doc_id": "first_id", "mark": "first_mark"})
+    same_key = (F.col("a") == F.col("first_a")) & (F.col("b") == F.col("first_b"))
+    return places.join(first, same_key & F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("mark") == F.col("first_mark")), "left_anti")
+
+
+def drop_lines(docs: DataFrame, index: LineIndex, keep_first: bool = False) -> DataFrame:
     """Each row of ``docs`` as struct ``doc``, and struct ``lines``: ``n_lines, n_dropped, text``.
 
     ``text`` is what remains; ``n_lines`` counts before dropping. Lines are split at line feeds; a null
     or empty text is one empty line, which stays. Rows that share a ``doc_id``, null included, are
     judged each by its own text.
+
+    ``keep_first`` leaves a frequent line in the document of ``docs`` with the smallest ``doc_id``, so that
+    no line is lost altogether. A null id comes first; a hash of the text orders rows that share an id, and
+    rows equal in both are treated alike.
     """
     spark = docs.sparkSession
+    mark = {"mark": F.xxhash64("text")} if keep_first else {}
     # At most SHARDS filters of fixed size
     filters = {row["shard"]: bytes(row["filter"]) for row in index.filters.toLocalIterator()}
     maybe = distinct_keys(spark, filters)
-    hits = docs.select("doc_id", F.explode(maybe(docs["text"])).alias("key")).select("doc_id", "key.a", "key.b")
+    hits = docs.select("doc_id", *(c.alias(name) for name, c in mark.items()), F.explode(maybe(docs["text"])).alias("key")).select("doc_id", *mark, "key.a", "key.b")
     frequent = index.counts.filter(F.col("n_docs") >= index.least).select("a", "b")
-    drops = hits.join(frequent, ["a", "b"]).groupBy(F.col("doc_id").alias("of")).agg(F.collect_set(F.struct("a", "b")).alias("keys"))
-    joined = docs.select(F.struct("*").alias("doc")).join(drops, F.col("doc.doc_id").eqNullSafe(F.col("of")), "left")
+    places = hits.join(frequent, ["a", "b"])
+    same = F.col("doc.doc_id").eqNullSafe(F.col("of"))
+    if keep_first:
+        places, same = _without_first(places), same & (F.xxhash64("doc.text") == F.col("mark"))
+    drops = places.groupBy(F.col("doc_id").alias("of"), *mark).agg(F.collect_set(F.struct("a", "b")).alias("keys"))
+    joined = docs.select(F.struct("*").alias("doc")).join(drops, same, "left")
     remaining = F.arrow_udf(_remaining, "n_lines bigint, n_dropped bigint, text string")
     return joined.select("doc", remaining(F.col("doc.text"), F.col("keys")).alias("lines"))
 

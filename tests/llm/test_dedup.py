@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from kbspark.llm import line_dedup, near_duplicates, passages
 from tests.llm import oracles as O
 
@@ -29,6 +30,18 @@ def test_frequent_lines_go_from_every_document(spark, docs, rows):
     assert sum(r.n_dropped for r in got) > 0
 
 
+def test_a_text_with_many_copies_survives_line_and_copy_removal_once(spark):
+    text, shared = O.made_up_text(60, 5) + "\n" + O.made_up_text(60, 6), "Shared footer line"
+    rows = [(i, text) for i in range(30, 18, -1)] + [(i, f"{O.made_up_text(30, i)}\n{shared}") for i in range(40, 52)]
+    rows += [(None, f"{O.made_up_text(30, i)}\nno id") for i in range(60, 72)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
+    lines = corpus_pipeline.frequent_lines(spark, docs, "")
+    got = [(r.doc_id, r.text) for r in lines.collect()]
+    assert len(got) == len(rows) and [i for i, kept in got if kept == text] == [19]
+    assert [i for i, kept in got if shared in kept] == [40] and sum("no id" in kept for _, kept in got) == 1
+    assert [r.doc_id for r in corpus_pipeline.near_copies(spark, lines, "").collect() if r.text == text] == [19]
+
+
 def test_removing_documents_undoes_adding_them(spark, docs):
     first, second = docs.filter("doc_id < 45"), docs.filter("doc_id >= 45 or doc_id is null")
     before = line_dedup.add_documents(line_dedup.empty_index(spark, least=2), first)
