@@ -39,18 +39,21 @@ def _matches(text: Column, pattern: str, hint: str) -> Column:
     """All matches from left to right, as :data:`SPAN` in code points.
 
     The pieces between matches and the matches themselves take turns, so their lengths add up to the
-    places.
+    places. The end of the text so far goes along, so a context reaches back over earlier matches, up to the
+    last :data:`VALUE`.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    tail = lambda *parts: F.right(F.concat(*parts), F.lit(CONTEXT_CHARS))
 
     def add(state: Column, pair: Column) -> Column:
         begin = state["at"] + F.length(pair["piece"])
         end = begin + F.length(pair["value"])
-        context = F.regexp_extract(F.right(pair["piece"], F.lit(CONTEXT_CHARS)), CONTEXT, 0)
+        before = tail(state["before"], tail(pair["piece"]))
+        context = F.regexp_extract(F.regexp_replace(before, f"(?s)^.*{VALUE}", ""), CONTEXT, 0)
         span = F.struct(begin.alias("start"), end.alias("end"), pair["value"].alias("value"), context.alias("context"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+        return F.struct(end.alias("at"), tail(before, pair["value"]).alias("before"), F.array_append(state["spans"], span).alias("spans"))
 
     pairs = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, lambda p, v: F.struct(p.alias("piece"), v.alias("value")))
     spans = F.aggregate(pairs, start, add, lambda state: state["spans"])
@@ -137,7 +140,10 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, least_score: float = 0.
         "doc_id", "text_hash", span["start"].alias("start"), span["end"].alias("end"), span["value"].alias("value"),
         context.alias("context"), inside.alias("inside"), shaped.alias("shaped"),
     )
-    contexts = good_contexts(values.withColumn("seed", F.col("inside") | F.col("shaped")), rounds, least_score, least_seeds)
+    known = found.select(F.explode(taken).alias("span")).select(context.alias("context"), span["value"].alias("value"), F.lit(True).alias("seed"))
+    # Values inside known spans stay seeds: they give away the same parts where what follows spoils the fixed pattern.
+    seeds = known.unionByName(values.select("context", "value", (F.col("inside") | F.col("shaped")).alias("seed")))
+    contexts = good_contexts(seeds, rounds, least_score, least_seeds)
     new = values.filter(~F.col("inside")).join(contexts, "context", "left").filter(F.col("shaped") | F.col("context_score").isNotNull())
     new = new.groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_hash")).agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("identifier")

@@ -119,3 +119,16 @@ def test_personal_data_spans(spark):
     assert got[2][0].spans == got[3][0].spans == got[5][0].spans == "" and got[4][0].n_card == 0
     assert got[200][0].spans == "identifier:17:25" and got[201][0].spans == ""
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_words_before_known_personal_data_give_others_away(spark):
+    # All personal data here is made up for the test.
+    names = ["anna", "boris", "carla", "dmitri", "elena", "farid"]
+    cards = ["4111 1111 1111 1111", "5555 5555 5555 4444", "4012 8888 8888 1881", "5105 1051 0510 5100", "6011 1111 1111 1117", "4222 2222 2222 2220"]
+    texts = [f"Order 12 customer phone: +1 (017) 555-77{k}3 ok" for k in range(6)]
+    texts += [f"Please write to {name}.smith@example.com today" for name in names] + [f"Order 12 card {card} paid" for card in cards]
+    unseen = ["Order 12 customer phone: 0175557713 ok", "Please write to user-7713 today", "Order 12 card X4111-1111 paid", "Some other number 0175557713 here"]
+    docs = spark.createDataFrame(list(enumerate(unseen + texts)), "doc_id bigint, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.identifier] for r in personal_data.find_personal_data(docs).collect()}
+    place = lambda k, part: [(unseen[k].index(part), unseen[k].index(part) + len(part))]
+    assert [found[k] for k in range(4)] == [place(0, "0175557713"), place(1, "user-7713"), place(2, "X4111-1111"), []]
