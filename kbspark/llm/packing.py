@@ -18,7 +18,28 @@ from kbspark.llm import words as W
 from kbspark.llm.tokens import part_encoder
 from kbspark.session import new_work_dir
 
-CELL_BITS = 6  # lengths of up to 64 have a cell each; beyond, 64 cells for each power of two
+
+def _last_buckets(before: np.ndarray, many: np.ndarray, tokens: np.ndarray, longest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each cell, where the bucket that ends with it best begins, and the least padding up to there.
+
+    ``before`` is the least padding of the cells before each. The best beginnings never go back from one
+    cell to the next, so those found for some cells bound the search for the cells between them.
+    """
+    n = len(longest)
+    begin, best = np.zeros(n, np.int64), np.zeros(n, np.int64)
+    step = 1 << n.bit_length()
+    while step := step >> 1:
+        ends = np.arange(step - 1, n, 2 * step)
+        low = np.where(ends >= step, begin[ends - step], 0)
+        high = np.where(ends + step < n, np.minimum(begin[np.minimum(ends + step, n - 1)], ends), ends)
+        sizes = high - low + 1
+        first = np.cumsum(sizes) - sizes
+        i, j = np.arange(sizes.sum()) - np.repeat(first - low, sizes), np.repeat(ends, sizes)
+        padding = before[i] + longest[j] * (many[j + 1] - many[i]) - (tokens[j + 1] - tokens[i])
+        best[ends] = np.minimum.reduceat(padding, first)
+        least = np.flatnonzero(padding == best[j])
+        begin[ends] = i[least[np.unique(j[least], return_index=True)[1]]]
+    return begin, best
 
 
 def best_boundaries(counts: np.ndarray, totals: np.ndarray, longest: np.ndarray, buckets: int) -> list[int]:
@@ -30,15 +51,11 @@ def best_boundaries(counts: np.ndarray, totals: np.ndarray, longest: np.ndarray,
     n = len(counts)
     if n == 0:
         return []
-    many, tokens = np.concatenate([[0], np.cumsum(counts)]).astype(float), np.concatenate([[0], np.cumsum(totals)]).astype(float)
-    # padding[i, j]: of one bucket with the cells i to j
-    padding = (many[None, 1:] - many[:-1, None]) * longest[None, :] - (tokens[None, 1:] - tokens[:-1, None])
-    padding[np.tril_indices(n, -1)] = np.inf
-    best, cuts = padding[0], []
+    many, tokens = np.concatenate([[0], np.cumsum(counts)]), np.concatenate([[0], np.cumsum(totals)])
+    best, cuts = many[1:] * longest - tokens[1:], []
     for _ in range(min(buckets, n) - 1):
-        options = np.concatenate([[0], best[:-1]])[:, None] + padding
-        cuts.append(options.argmin(axis=0))
-        best = options.min(axis=0)
+        cut, best = _last_buckets(np.concatenate([[0], best[:-1]]), many, tokens, longest)
+        cuts.append(cut)
     found, j = [], n - 1
     for cut in reversed(cuts):
         found.append(int(longest[j]))
@@ -62,13 +79,14 @@ def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def length_buckets(lengths: DataFrame, buckets: int) -> list[int]:
-    """The best bucket lengths for the column ``n_tokens``, from a histogram of bounded size."""
-    size = F.pow(F.lit(2), F.greatest(F.floor(F.log2("n_tokens")) - CELL_BITS, F.lit(0)))
-    cells = lengths.groupBy((F.ceil(F.col("n_tokens") / size) * size).alias("cell")).agg(
-        F.count("*").alias("count"), F.sum("n_tokens").alias("total"), F.max("n_tokens").alias("longest")
-    )
-    table = cells.toArrow().sort_by("longest")
-    return best_boundaries(*(table[name].to_numpy() for name in ("count", "total", "longest")), buckets)
+    """The best bucket lengths for the column ``n_tokens``.
+
+    The histogram has a row for each different length. It stays small: ``n`` different lengths take a
+    corpus of ``n * n / 2`` tokens at least.
+    """
+    table = lengths.groupBy("n_tokens").agg(F.count("*").alias("count")).toArrow().sort_by("n_tokens")
+    longest, counts = table["n_tokens"].to_numpy(), table["count"].to_numpy()
+    return best_boundaries(counts, counts * longest, longest, buckets)
 
 
 def _batches(budget: int):

@@ -72,6 +72,17 @@ def test_bucket_boundaries_are_the_best_ones():
     assert packing.best_boundaries(counts[:2], (counts * longest)[:2], longest[:2], 5) == longest[:2].tolist()
 
 
+def test_long_lengths_get_the_boundaries_with_the_least_padding(spark):
+    from itertools import combinations
+
+    rng = np.random.default_rng(1)
+    lengths = np.sort(rng.integers(1000, 1400, 300))
+    padding = lambda bounds: int((np.array(bounds)[np.searchsorted(bounds, lengths)] - lengths).sum())
+    got = packing.length_buckets(spark.createDataFrame([(int(n),) for n in lengths], "n_tokens bigint"), 3)
+    different = np.unique(lengths)
+    assert len(got) == 3 and padding(got) == min(padding([*chosen, different[-1]]) for chosen in combinations(different[:-1], 2))
+
+
 def test_batches_hold_documents_of_one_bucket_within_budget(spark, tokenizer):
     docs = spark.createDataFrame(O.odd_documents() * 5, "doc_id bigint, text string, n_words string")
     got = packing.pack(docs, tokenizer, buckets=4, budget=2000).collect()
