@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kbspark.llm import contamination, id_files, line_dedup, line_labels, near_duplicates, packing, passages, personal_data, quality_score, toxicity
+from kbspark.llm import contamination, id_files, line_dedup, line_labels, near_duplicates, packing, passages, personal_data, quality_score, toxicity, whitening
 from kbspark.llm.samples import fold
 from kbspark.session import new_work_dir, ship_package
 from kbspark.sources.tables import read_table
@@ -84,3 +85,10 @@ def near_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, tables: str) -> DataFrame:
     """Each document without the passages of 20 or more words that stand earlier in the corpus."""
     return passages.passage_report(_documents(spark, tables))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Each embedding on the four components with the largest variance, scaled to variance one."""
+    ship_package(spark)
+    found = whitening.whiten(read_table(spark, tables, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
