@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kbspark.llm import contamination, id_files, line_dedup, line_labels, near_duplicates, packing, passages, personal_data, quality_score, toxicity, whitening
+from kbspark.llm import contamination, id_files, line_dedup, line_labels, near_duplicates, packing, passages, personal_data, quality_score, sketch_duplicates, toxicity, whitening
 from kbspark.llm.samples import fold
 from kbspark.session import new_work_dir, ship_package
 from kbspark.sources.tables import read_table
@@ -92,3 +92,8 @@ def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     ship_package(spark)
     found = whitening.whiten(read_table(spark, tables, "embeddings"))
     return found.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def sketch_duplicate_components(spark: SparkSession, tables: str) -> DataFrame:
+    """The near-duplicate component of each document, by pairs of words."""
+    return sketch_duplicates.sketch_duplicates(_documents(spark, tables), size=2, percent=80)
