@@ -1,21 +1,22 @@
 """Find which sets are similar, given keys that similar sets share.
 
 Sets that share a key are candidates. Comparing all of them with each other would take the square of a
-group's size, so each is first compared with one of the group, its hub. Only links that a comparison
-confirmed join sets, so chance keys chain nothing. What then remains are candidates that the links found so
-far don't join.
+group's size, so each is first compared with one of the group, its hub. Then only candidates that these
+comparisons have not joined are left to compare.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kbspark.session import new_work_dir
 
-OPEN_PAIRS = 4  # for each entry: compared at once; with more, each group gets another hub first
+BLOCK = 4096  # sets compared with as many others at a time
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -42,44 +43,85 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def linked_sets(entries: DataFrame, percent: int, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Links ``a, b`` that connect all sets which similar sets connect.
+def families(entries: DataFrame, likely: Callable[[DataFrame], DataFrame], search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``id, component`` of sets that are perhaps similar to others; similar sets get the same component.
 
-    ``entries`` has a ``key``, the ``id`` of a set that holds it, and the set's size ``n``. ``confirm`` takes
-    pairs ``a, b`` and returns those that are similar. Sets with a similarity of ``percent`` in 100 or more must
-    share a key. Of pairs that other links connect, not all are compared.
+    ``entries`` has a ``key`` and the ``id`` of a set that holds it; similar sets must share a key. ``likely``
+    takes pairs ``a, b`` and returns those that may be similar. ``search`` takes what :func:`open_groups` gives
+    and returns such pairs too.
     """
     groups = entries.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("last > hub").select("key", "hub")
-    rest = stored(entries.join(groups, "key"), "candidates")
-    total = rest.count()
-    pairs = lambda df: stored(df.filter("a < b").distinct(), "candidate-pairs")
-    links = stored(confirm(pairs(rest.select(F.col("hub").alias("a"), F.col("id").alias("b")))), "links")
-    while True:
-        label = components(links).withColumnRenamed("id", "of")
-        rest = rest.filter("id > hub").join(label, F.col("id") == F.col("of"), "left").select("key", "id", "n", F.coalesce("component", "id").alias("label"))
-        sizes = rest.groupBy("key", "label").agg(F.count("*").alias("size"), F.min("id").alias("hub"))
-        # The sets outside a group's largest component are compared with all others of the group.
-        most = sizes.groupBy("key").agg(F.min("hub").alias("hub"), F.max(F.struct("size", "label"))["label"].alias("main"), F.sum("size").alias("all"), F.count("*").alias("labels"), F.max("size").alias("largest"))
-        rest = stored(rest.join(most.filter("labels > 1"), "key"), "candidates")
-        open_pairs = rest.groupBy("key").agg(F.max(F.col("all") * (F.col("all") - F.col("largest"))).alias("pairs")).agg(F.sum("pairs")).first()[0]
-        if not open_pairs:
-            return links
-        if open_pairs <= OPEN_PAIRS * total:
-            others = rest.filter("label != main").select("key", F.col("id").alias("x"), F.col("n").alias("n_x"), F.col("label").alias("label_x"))
-            alike = 100 * F.least("n", "n_x") >= percent * F.greatest("n", "n_x")
-            both = rest.join(others, "key").filter((F.col("label") != F.col("label_x")) & alike)
-            found = confirm(pairs(both.select(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))))
-            return stored(links.union(found), "links")
-        links = stored(links.union(confirm(pairs(rest.select(F.col("hub").alias("a"), F.col("id").alias("b"))))), "links")
-
-
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose sets are similar. ``sets`` has ``id``, size ``n`` and ``tokens``.
-
-    Tokens that no other set holds may be missing. If an id has several sets, one similar pair is enough.
+    rest = stored(entries.join(groups, "key").filter("id > hub"), "candidates")
+    pairs = stored(likely(rest.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()), "likely-pairs")
+    more = stored(search(open_groups(rest, components(pairs))).distinct(), "likely-pairs")
+    return components(pairs.union(more))
+
+
+def open_groups(entries: DataFrame, labels: DataFrame) -> DataFrame:
+    """Sets with a common key that links have not connected, dealt out for comparison.
+
+    In each ``cell``, the sets that ask are to be compared with those that don't. Sets of a key's largest
+    component only answer, since they need no comparison with each other; all others do both. Keys with many
+    sets have a cell for each two blocks of sets.
+    """
+    labelled = entries.join(labels.withColumnRenamed("id", "of"), F.col("id") == F.col("of"), "left").select("key", "id", F.coalesce("component", "id").alias("label"))
+    sizes = labelled.groupBy("key", "label").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("key").agg(F.max(F.struct("size", "label")).alias("main"), F.sum("size").alias("all"), F.count("*").alias("labels")).filter("labels > 1")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    found = labelled.join(main.select("key", F.col("main.label").alias("main"), blocks(F.col("all")).alias("columns"), blocks(F.col("all") - F.col("main.size")).alias("rows")), "key")
+    hashed = F.xxhash64("id")
+    answers = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: F.struct(row.alias("row"), F.pmod(hashed, "columns").cast("int").alias("column"), F.lit(False).alias("asks")))
+    asks = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: F.struct(F.pmod(hashed, "rows").cast("int").alias("row"), column.alias("column"), F.lit(True).alias("asks")))
+    placed = found.select("key", "id", "label", F.explode(F.when(F.col("label") == F.col("main"), answers).otherwise(F.concat(answers, asks))).alias("place"))
+    return placed.select(F.xxhash64("key", "place.row", "place.column").alias("cell"), "id", "label", "place.asks")
+
+
+def _similar(percent: int):
+    """Link the sets of two blocks (or one) exactly; gives each linked id with the smallest one it reaches."""
+
+    def link(rows: pa.Table) -> pa.Table:
+        ids, sizes = rows["id"].to_numpy(), rows["n"].to_numpy()
+        lists = rows["tokens"].combine_chunks()
+        lengths = lists.value_lengths().to_numpy()
+        values, of = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        owner = np.repeat(np.arange(len(ids)), lengths)
+        order = np.argsort(of, kind="stable")
+        holders, first = owner[order], np.searchsorted(of[order], np.arange(len(values) + 1))
+        starts = np.concatenate([[0], np.cumsum(lengths)])
+        root = np.arange(len(ids))
+
+        def top(k: int) -> int:
+            while root[k] != k:
+                root[k] = root[root[k]]
+                k = root[k]
+            return k
+
+        for k in range(len(ids)):
+            tokens = of[starts[k] : starts[k + 1]]
+            sharing = np.concatenate([holders[first[t] : first[t + 1]] for t in tokens]) if len(tokens) else holders[:0]
+            common = np.bincount(sharing, minlength=len(ids))[:k]
+            near = np.flatnonzero(100 * common >= percent * (sizes[k] + sizes[:k] - common))
+            for other in np.unique(root[near]):
+                a, b = top(k), top(int(other))
+                if a != b:
+                    root[max(a, b)] = min(a, b)
+        roots = np.array([top(k) for k in range(len(ids))], np.int64)
+        smallest = np.full(len(ids), np.iinfo(np.int64).max)
+        np.minimum.at(smallest, roots, ids)
+        linked = smallest[roots] != ids
+        return pa.table({"a": pa.array(smallest[roots][linked]), "b": pa.array(ids[linked])})
+
+    return link
+
+
+def links_within(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between the similar sets of each ``component``, found by exact comparison.
+
+    ``sets`` has ``id``, size ``n`` and ``tokens``; tokens that no other set holds may be missing. Large
+    components are compared block by block.
     """
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("tokens").alias(f"tokens_{name}"))
-    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    both = pairs.join(side("a"), "a").join(side("b"), "b").filter(alike)
-    return both.filter(100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)).select("a", "b").distinct()
+    sizes = sets.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    grouped = sets.select("component", "id", "n", "tokens").join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id", "n"), F.col("blocks")).cast("int"))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
+    compared = grouped.select("component", F.explode(pairs).alias("pair"), "id", "n", "tokens")
+    return compared.groupBy("component", "pair").applyInArrow(_similar(percent), "a bigint, b bigint")

@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from kbspark.llm import words as W
 from kbspark.llm.exchange import KEY_BITS, NO_ID, ROW, answers, ask_buckets, bucket_count, chunk_number, chunk_rows, chunks, group_starts, identified
-from kbspark.session import new_work_dir
+from kbspark.llm.links import components, links_within, stored
 
 FREQUENT = 5  # tokens in 2**5 documents or more are frequent
-BLOCK_DOCS = 4096
 SETS = "doc_id bigint, mark bigint, n bigint, tokens array<bigint>, classes binary"
 
 
@@ -100,68 +99,6 @@ def index_keys(percent: int):
     return F.arrow_udf(keys, "array<bigint>")
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def components(links: DataFrame) -> DataFrame:
-    """``id`` and ``component``, the smallest id it is linked with, for the ids in ``links`` (``a, b``).
-
-    Each round takes the smallest component among an id's neighbours, then that component's own.
-    """
-    both = _stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = _stored(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("id"), F.least("a", "b").alias("component")), "components")
-    while True:
-        near = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
-        closer = labels.join(near, "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("next"))
-        jump = labels.select(F.col("id").alias("next"), F.col("component").alias("further"))
-        new = closer.join(jump, "next").select("id", "old", F.least("next", "further").alias("component"))
-        new = _stored(new, "components")
-        labels = new.select("id", "component")
-        if new.filter("component < old").isEmpty():
-            return labels
-
-
-def _linked(percent: int):
-    """Link the sets of two blocks (or one) exactly; gives each linked id with the smallest one it reaches."""
-
-    def link(rows: pa.Table) -> pa.Table:
-        ids, sizes = rows["id"].to_numpy(), rows["n"].to_numpy()
-        lists = rows["tokens"].combine_chunks()
-        lengths = lists.value_lengths().to_numpy()
-        values, of = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        owner = np.repeat(np.arange(len(ids)), lengths)
-        order = np.argsort(of, kind="stable")
-        holders, first = owner[order], np.searchsorted(of[order], np.arange(len(values) + 1))
-        starts = np.concatenate([[0], np.cumsum(lengths)])
-        root = np.arange(len(ids))
-
-        def top(k: int) -> int:
-            while root[k] != k:
-                root[k] = root[root[k]]
-                k = root[k]
-            return k
-
-        for k in range(len(ids)):
-            tokens = of[starts[k] : starts[k + 1]]
-            sharing = np.concatenate([holders[first[t] : first[t + 1]] for t in tokens]) if len(tokens) else holders[:0]
-            common = np.bincount(sharing, minlength=len(ids))[:k]
-            near = np.flatnonzero(100 * common >= percent * (sizes[k] + sizes[:k] - common))
-            for other in np.unique(root[near]):
-                a, b = top(k), top(int(other))
-                if a != b:
-                    root[max(a, b)] = min(a, b)
-        roots = np.array([top(k) for k in range(len(ids))], np.int64)
-        smallest = np.full(len(ids), np.iinfo(np.int64).max)
-        np.minimum.at(smallest, roots, ids)
-        linked = smallest[roots] != ids
-        return pa.table({"a": pa.array(smallest[roots][linked]), "b": pa.array(ids[linked])})
-
-    return link
-
-
 def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of each document.
 
@@ -172,12 +109,12 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     several texts, but keep a row each; rows without an id have no component. Shingles are compared by
     48-bit hashes.
     """
-    sets = _stored(shared_sets(docs, size, percent), "shingle-sets")
+    sets = stored(shared_sets(docs, size, percent), "shingle-sets")
     likely = sets.filter(F.col("tokens").isNotNull())
     # Equal sets are one class: all their tokens are shared, and the tokens are the same.
     apart = F.when(F.size("tokens") < F.col("n"), F.struct("doc_id", "mark"))
     classes = likely.groupBy("n", F.xxhash64("tokens").alias("h1"), F.xxhash64(F.lit(1), "tokens").alias("h2"), apart.alias("apart"))
-    classes = _stored(
+    classes = stored(
         classes.agg(F.min("doc_id").alias("id"), F.min_by(F.struct("tokens", "classes"), "doc_id").alias("set")).select("id", "n", "h1", "h2", "apart", "set.*"),
         "shingle-classes",
     )
@@ -186,16 +123,11 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
     )
     copies = same.filter("doc_id > id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
 
-    keyed = _stored(classes.select("id", F.explode(index_keys(percent)("tokens", "classes", "n")).alias("key")), "index-keys")
+    keyed = stored(classes.select("id", F.explode(index_keys(percent)("tokens", "classes", "n")).alias("key")), "index-keys")
     hubs = keyed.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("last > hub").select("key", "hub")
     maybe = components(keyed.join(hubs, "key").filter("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
 
-    sizes = maybe.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id", "n", "h1"), F.col("blocks")).cast("int")
-    grouped = classes.join(maybe, "id").join(sizes, "component").withColumn("block", block)
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
-    compared = grouped.select("component", F.explode(pairs).alias("pair"), "id", "n", "tokens")
-    links = compared.groupBy("component", "pair").applyInArrow(_linked(percent), "a bigint, b bigint")
+    links = links_within(classes.join(maybe, "id"), percent)
     found = components(copies.union(links))
     own = F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id")
     return sets.select(own, F.col("n").alias("n_shingles")).join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(

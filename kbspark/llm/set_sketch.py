@@ -15,6 +15,7 @@ SPACING = 1.1
 LARGEST = 255
 ZERO = 30  # numbers of SPACING**ZERO and more give 0
 SURE = 18.0  # of log-likelihood: six standard deviations
+FEWEST = 6.0  # standard deviations below the expected number of equal registers
 STEPS = 64  # similarities tried
 
 
@@ -44,7 +45,9 @@ def maybe_similar(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray
     registers are larger, smaller and equal, the joint likelihood of each similarity follows. A pair is ruled
     out if ``least`` is far less likely than the best, smaller estimate.
     """
-    larger, smaller = (a > b).sum(axis=1)[:, None], (a < b).sum(axis=1)[:, None]
+    out = (a == b).sum(axis=1) >= a.shape[1] * least - FEWEST * np.sqrt(a.shape[1] * least * (1 - least))
+    larger, smaller = (a[out] > b[out]).sum(axis=1)[:, None], (a[out] < b[out]).sum(axis=1)[:, None]
+    n_a, n_b = n_a[out], n_b[out]
     equal = a.shape[1] - larger - smaller
     share_a, share_b = (n_a / (n_a + n_b))[:, None], (n_b / (n_a + n_b))[:, None]
     most = np.minimum(share_a / share_b, share_b / share_a)
@@ -58,4 +61,5 @@ def maybe_similar(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray
     found = likelihood(tried)
     best = np.argmax(found, axis=1)
     rows = np.arange(len(best))
-    return (most[:, 0] >= least) & ((tried[rows, best] >= least) | (found[rows, best] - likelihood(np.minimum(least, most))[:, 0] <= SURE))
+    out[out] = (most[:, 0] >= least) & ((tried[rows, best] >= least) | (found[rows, best] - likelihood(np.minimum(least, most))[:, 0] <= SURE))
+    return out

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kbspark.llm import words as W
-from kbspark.llm.links import components, linked_sets, similar_pairs, stored
+from kbspark.llm.links import components, families, links_within, stored
 from kbspark.llm.near_duplicates import shingle_sets
 from kbspark.llm.set_sketch import maybe_similar, set_registers
 from kbspark.operators.prefilter import likely_matches
 
 BANDS, BAND_SIZE = 32, 4  # sets that are 0.8 similar share no band once in 30 million pairs
+PAIRS_AT_ONCE = 1 << 14
 SKETCH = "doc_id bigint, n bigint, set_1 bigint, set_2 bigint, registers binary"
 
 
@@ -43,6 +44,44 @@ def _band_keys(registers: pa.Array) -> pa.Array:
     return pa.array(list(keys.view(np.int64)), pa.list_(pa.int64()))
 
 
+def _likely_in_cells(least: float):
+    """Pairs that may be similar: a set that asks, and one of the same cell that does not and has another label."""
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held = []
+        for batch in batches:
+            cell = batch.column("cell").to_numpy()
+            last = int(np.searchsorted(cell == cell[-1], True)) if len(cell) else 0  # where the last cell begins
+            if last or (held and held[-1].column("cell")[0].as_py() != cell[0]):
+                yield pa.Table.from_batches([*held, batch.slice(0, last)])
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in cells(batches):
+            cell, ids, labels, sizes, asks = (table[name].to_numpy() for name in ("cell", "id", "label", "n", "asks"))
+            registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint8).reshape(len(ids), -1)
+            cuts = np.append(np.flatnonzero(np.append(True, cell[1:] != cell[:-1])), len(cell))
+            a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for begin, end in zip(cuts, cuts[1:]):
+                middle = begin + int(asks[begin:end].sum())
+                for k in range(begin, middle):
+                    others = np.arange(middle, end)
+                    others = others[(labels[middle:end] != labels[k]) & (np.minimum(sizes[middle:end], sizes[k]) >= least * np.maximum(sizes[middle:end], sizes[k]))]
+                    b.append(others)
+                    a.append(np.full(len(others), k))
+            a, b = np.concatenate(a), np.concatenate(b)
+            for low in range(0, len(a), PAIRS_AT_ONCE):
+                x, y = a[low : low + PAIRS_AT_ONCE], b[low : low + PAIRS_AT_ONCE]
+                good = maybe_similar(registers[x], registers[y], sizes[x], sizes[y], least)
+                x, y = ids[x[good]], ids[y[good]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+
+    return search
+
+
 def _sets(docs: DataFrame, size: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,17 +115,20 @@ def sketch_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
         registers = lambda x: np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1)
         return pa.array(maybe_similar(registers(a), registers(b), n_a.to_numpy(), n_b.to_numpy(), percent / 100))
 
-    def confirm(pairs: DataFrame) -> DataFrame:
+    def compare(pairs: DataFrame) -> DataFrame:
         side = lambda name: classes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("registers").alias(f"registers_{name}"))
         alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-        both = pairs.join(side("a"), "a").join(side("b").select("b", "n_b"), "b").filter(alike).drop("n_b").join(side("b"), "b")
-        both = both.filter(F.arrow_udf(likely, "boolean")("registers_a", "registers_b", "n_a", "n_b"))
-        pairs = stored(both.select("a", "b").distinct(), "likely-pairs")
-        ids = pairs.select("a").union(pairs.select("b")).distinct()
-        return similar_pairs(pairs, _sets(likely_matches(docs, "doc_id", ids), size), percent)
-
-    entries = classes.select(F.explode(F.arrow_udf(_band_keys, "array<bigint>")("registers")).alias("key"), "id", "n")
-    found = components(copies.union(linked_sets(entries, percent, confirm))).withColumnRenamed("id", "of")
+        both = pairs.join(side("a").drop("registers_a"), "a").join(side("b"), "b").filter(alike).drop("n_a").join(side("a"), "a")
+        return both.filter(F.arrow_udf(likely, "boolean")("registers_a", "registers_b", "n_a", "n_b")).select("a", "b").distinct()
+
+    def search(groups: DataFrame) -> DataFrame:
+        found = groups.join(classes.select("id", "n", "registers"), "id")
+        return found.repartition("cell").sortWithinPartitions("cell", F.desc("asks")).mapInArrow(_likely_in_cells(percent / 100), "a bigint, b bigint")
+
+    entries = classes.select(F.explode(F.arrow_udf(_band_keys, "array<bigint>")("registers")).alias("key"), "id")
+    family = stored(families(entries, compare, search), "families")
+    sets = _sets(likely_matches(docs, "doc_id", family.select("id")), size).join(family, "id")
+    found = components(copies.union(links_within(sets, percent))).withColumnRenamed("id", "of")
     component = F.coalesce("component", "doc_id")
     kept = F.col("doc_id").isNull() | (component == F.col("doc_id"))
     return sketches.select("doc_id", "n").join(found, F.col("doc_id") == F.col("of"), "left").select(
