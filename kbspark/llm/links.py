@@ -28,18 +28,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id it is linked with, for the ids in ``links`` (``a, b``).
 
-    Each round takes the smallest component among an id's neighbours, then that component's own.
+    Each round joins every id to its smallest neighbour's smallest neighbour. Links within what was joined are
+    done with, so they shrink from round to round.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = stored(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("id"), F.least("a", "b").alias("component")), "components")
+    links = stored(links.select("a", "b").filter("a <> b").distinct(), "links")
+    labels = None
     while True:
-        near = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("component").alias("near"))
-        closer = labels.join(near, "id").select("id", F.col("component").alias("old"), F.least("component", "near").alias("next"))
-        jump = labels.select(F.col("id").alias("next"), F.col("component").alias("further"))
-        new = closer.join(jump, "next").select("id", "old", F.least("next", "further").alias("component"))
-        new = stored(new, "components")
-        labels = new.select("id", "component")
-        if new.filter("component < old").isEmpty():
+        near = links.union(links.select("b", "a")).groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near")).select("id", F.least("id", "near").alias("next"))
+        step = stored(near.join(near.select(F.col("id").alias("next"), F.col("next").alias("to")), "next").select("id", "to"), "steps")
+        if labels is None:
+            labels = step.withColumnRenamed("to", "component")
+        else:
+            further = step.withColumnRenamed("id", "component")
+            labels = stored(labels.join(further, "component", "left").select("id", F.coalesce("to", "component").alias("component")), "components")
+        ends = [step.select(F.col("id").alias(name), F.col("to").alias(f"{name}_to")) for name in ("a", "b")]
+        links = stored(links.join(ends[0], "a").join(ends[1], "b").filter("a_to <> b_to").select(F.col("a_to").alias("a"), F.col("b_to").alias("b")).distinct(), "links")
+        if links.isEmpty():
             return labels
 
 
