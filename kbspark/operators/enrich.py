@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kbspark.functions.replies import DEFAULT_LABEL, FALLBACK_DIM, is_json_object, normalize_label, zero_vector
+from kbspark.functions.replies import DEFAULT_LABEL, FALLBACK_DIM, is_json_object, label_failed, normalize_label, zero_vector
 from kbspark.functions.text import is_blank, strip_whitespace
 
 CLASSIFIER = "classifier"
@@ -56,27 +56,18 @@ def reply_results(replies: DataFrame) -> DataFrame:
     """The chosen replies reduced to what enrichment needs, each body parsed once:
     ``blob_path, classifier_ok, raw_label, embedder_vector`` (NULL vector when the reply gives none).
 
-    A classifier reply is ok when it exists, has status 200 and a JSON object body. Its raw label
-    is NULL when it is not ok or has an empty ``candidates`` array, else the stripped, lowercased
-    answer text (``''`` when a step is missing). Parsing happens on the replies side, before the
-    join with the texts.
+    Whether a classifier reply is ok, :func:`kbspark.functions.replies.label_failed` decides. Its raw label
+    is NULL when it is not, else the stripped, lowercased answer text (``''`` when a step is missing).
+    Parsing happens on the replies side, before the join with the texts.
     """
     parsed = chosen_replies(replies).select(
         "*",
         F.try_parse_json("classifier_body").alias("_cv"),
         F.try_parse_json("embedder_body").alias("_ev"),
     )
-    c_ok = (
-        F.col("classifier_answered")
-        & F.coalesce(F.col("classifier_status") == 200, F.lit(False))
-        & is_json_object("classifier_body")
-    )
-    candidates = F.try_variant_get("_cv", "$.candidates", "array<variant>")
+    c_ok = ~label_failed("classifier_status", "classifier_body")
     answer = F.try_variant_get("_cv", "$.candidates[0].content.parts[0].text", "string")
-    raw = F.when(
-        c_ok & F.coalesce(F.size(candidates) != 0, F.lit(True)),
-        F.lower(strip_whitespace(F.coalesce(answer, F.lit("")))),
-    )
+    raw = F.when(c_ok, F.lower(strip_whitespace(F.coalesce(answer, F.lit("")))))
     values = F.try_variant_get("_ev", "$.embedding.values", "array<float>")
     e_ok = (
         F.col("embedder_answered")
@@ -95,9 +86,9 @@ def reply_results(replies: DataFrame) -> DataFrame:
 def enrich_documents(texts: DataFrame, replies: DataFrame, dim: int = FALLBACK_DIM) -> DataFrame:
     """Add ``classification, classify_error, embedding, embed_error`` to rows with ``blob_path, text``.
 
-    A missing classifier reply, a status other than 200 or a body that is not a JSON object is a
-    classifier failure (default label). A reply with no usable answer, such as no candidates, is
-    not a failure; its empty answer maps to the default label through the rules. Any embedder
+    A missing classifier reply, a status other than 200, a body that is not a JSON object or an empty
+    ``candidates`` array is a classifier failure (default label). A reply whose answer is missing further
+    down is not a failure; its empty answer maps to the default label through the rules. Any embedder
     reply without a non-empty vector is a failure (``dim`` zeros). Blank texts get the defaults
     with no model call and no error.
 

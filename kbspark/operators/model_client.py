@@ -82,14 +82,13 @@ def call_article_models(texts: DataFrame, transport: Transport) -> DataFrame:
     """
     replies = transport(model_calls(texts))
     classifies = F.col("model") == CLASSIFIER
-    answered = F.coalesce((F.col("http_status") == 200) & R.is_json_object("body"), F.lit(False))
     read = replies.withColumn("vector", F.when(~classifies, R.reply_vector("http_status", "body")))
     return read.select(
         "blob_path",
         "model",
         "request",
         "http_status",
-        F.when(classifies, ~answered).otherwise(F.col("vector").isNull()).alias("failed"),
+        F.when(classifies, R.label_failed("http_status", "body")).otherwise(F.col("vector").isNull()).alias("failed"),
         F.when(classifies, R.normalize_label(R.parse_label("http_status", "body"))).alias("classification"),
         F.when(~classifies, F.coalesce("vector", R.zero_vector())).alias("embedding"),
     )

@@ -8,7 +8,8 @@ picked AS (
   FROM (SELECT DISTINCT * FROM model_replies)),
 c AS (
   SELECT blob_path,
-    http_status = 200 AND body IS NOT NULL AND json_valid(body) AND regexp_matches(body, '^[ \t\n\r]*\{') AS good, body
+    http_status = 200 AND body IS NOT NULL AND json_valid(body) AND regexp_matches(body, '^[ \t\n\r]*\{')
+      AND coalesce(CASE WHEN json_valid(body) THEN json_array_length(body, '$.candidates') != 0 OR json_type(body, '$.candidates') != 'ARRAY' END, true) AS good, body
   FROM picked WHERE rn = 1 AND model = 'classifier'),
 e AS (
   SELECT blob_path,
@@ -18,8 +19,7 @@ e AS (
 enriched AS (
   SELECT m.blob_path, m.text, m.blank,
     CASE WHEN m.blank OR NOT coalesce(c.good, false) THEN 'sistema'
-         WHEN NOT coalesce(json_type(c.body, '$.candidates') = 'ARRAY' AND json_array_length(c.body, '$.candidates') = 0, false)
-              AND contains(lower(coalesce(json_extract_string(c.body, '$.candidates[0].content.parts[0].text'), '')), 'legisla')
+         WHEN contains(lower(coalesce(json_extract_string(c.body, '$.candidates[0].content.parts[0].text'), '')), 'legisla')
          THEN 'legislacao' ELSE 'sistema' END AS classification,
     CASE WHEN m.blank THEN false ELSE NOT coalesce(c.good, false) END AS classify_error,
     CASE WHEN NOT m.blank AND len(e.vec) > 0 THEN e.vec ELSE list_transform(range(768), lambda x: 0.0::FLOAT) END AS embedding,
