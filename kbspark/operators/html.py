@@ -74,12 +74,10 @@ class Element:
         return "".join(out)
 
     def ancestor(self, depth: int) -> Element | None:
-        """The ``depth``-th enclosing element; the document itself is not an element."""
+        """The ``depth``-th enclosing element; the document itself counts as the outermost one."""
         node: Element | None = self
         for _ in range(depth):
             node = node.parent if node is not None else None
-        if node is None or node.parent is None:
-            return None
         return node
 
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kbspark.session import new_work_dir
+
 BITS_PER_KEY = 16
 LEAST_WORDS, MOST_WORDS = 1 << 12, 1 << 21  # of 64 bits; the most take 16 MB, enough for eight million keys at full strength
 HASH_BITS = 4  # set for each key
+BROADCAST_ROWS = 50_000
 
 
 def _word_and_mask(key: Column, words: int) -> tuple[Column, Column]:
@@ -37,3 +40,19 @@ def likely_matches(df: DataFrame, column: str, keys: DataFrame, most_words: int
     table = bits.agg(F.transform(F.array_sort(F.collect_list(F.struct("word", "bits"))), lambda x: x["bits"]).alias("table"))
     word, mask = _word_and_mask(F.col(column), words)
     return df.filter(F.col(column).isNotNull() & (F.get(table.scalar(), word).bitwiseAND(mask) == mask))
+
+
+def join_few(df: DataFrame, keys: DataFrame, column: str, most_broadcast: int = BROADCAST_ROWS) -> DataFrame:
+    """Inner join of ``df``, which has wide columns, with ``keys``, narrow rows that match few of its rows.
+
+    The wide columns of other rows are never shuffled: up to ``most_broadcast`` keys go to every task, and with
+    more, :func:`likely_matches` comes before the shuffle. The keys are computed once and kept in the shared
+    work folder.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, "join-keys")
+    keys.write.parquet(path)
+    keys = spark.read.schema(keys.schema).parquet(path)
+    if keys.count() <= most_broadcast:
+        return df.join(F.broadcast(keys), on=column)
+    return likely_matches(df, column, keys.select(column)).join(keys, on=column)

@@ -8,7 +8,7 @@ import logging
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kbspark.functions.replies import vector_json
@@ -18,6 +18,7 @@ from kbspark.operators import skip as S
 from kbspark.operators.fetch import fetch_index
 from kbspark.operators.html import extract_article_text, extract_catalog
 from kbspark.operators.models import call_models
+from kbspark.operators.prefilter import join_few
 from kbspark.sinks.files import exists, list_dirs, read_or_init_text, touch
 from kbspark.sinks.writers import append_ledger, append_new_objects, write_partition
 from kbspark.sources.ledger import read_ledger_csv, typed_ledger
@@ -112,7 +113,7 @@ def bronze_to_silver(bronze: DataFrame, existing_silver: DataFrame, silver_targe
         existing = existing.unionByName(spark.read.parquet(silver_target).select("blob_path"))
     todo = S.unconverted_pages(bronze.select("blob_path"), existing)
     first = S.first_per_key(todo.select("silver_path", "blob_path"), "silver_path", "blob_path")
-    pages = bronze.select("blob_path", "html").join(first, on="blob_path")
+    pages = join_few(bronze.select("blob_path", "html"), first, "blob_path")
     converted = extract_article_text(spread(pages)).select("silver_path", "blob_path", "text")
     converted.write.mode("overwrite").parquet(staging_dir)
     staged = spark.read.parquet(staging_dir)
@@ -137,11 +138,11 @@ def pending_texts(objects: DataFrame, ledger: DataFrame, prefix: str = ARTICLE_P
     """Listed text objects not in the ledger, with their text: ``blob_path, file_name, text``.
 
     The ledger check runs on the narrow listing; content is joined back by path only for pending
-    objects, so object bytes cross the network once.
+    objects, and the bytes of processed ones are never shuffled.
     """
     listing = list_objects(objects.select("blob_path"), prefix)
     pending = S.unprocessed_files(listing, ledger)
-    with_content = objects.select("blob_path", "content").join(pending, on="blob_path")
+    with_content = join_few(objects.select("blob_path", "content"), pending, "blob_path")
     return read_texts(with_content).select("blob_path", "file_name", "text")
 
 
@@ -171,15 +172,21 @@ def stage_enrichment(
     return spark.read.parquet(path)
 
 
+def _export() -> list[Column]:
+    return [
+        F.col("blob_path"), F.col("file_name"), F.col("classification"),
+        vector_json("embedding").alias("embedding_json"), text_prefix("text", PREVIEW_CHARS).alias("text_preview"),
+    ]
+
+
 def warehouse_rows(staged: DataFrame) -> DataFrame:
     """Export rows: name, path, label, vector as JSON and a 500-character preview (no full text)."""
-    return staged.select(
-        "blob_path",
-        "file_name",
-        "classification",
-        vector_json("embedding").alias("embedding_json"),
-        text_prefix("text", PREVIEW_CHARS).alias("text_preview"),
-    )
+    return staged.select(*_export())
+
+
+def dated_warehouse_rows(staged: DataFrame) -> DataFrame:
+    """Export rows as the warehouse stores them, with the time of their run."""
+    return staged.select(*_export(), "processed_at")
 
 
 def ledger_rows(staged: DataFrame) -> DataFrame:
@@ -198,7 +205,7 @@ def _publish(spark: SparkSession, staging_root: str, run_id: str, warehouse_targ
         staged = staged.where(~(F.col("classify_error") | F.col("embed_error")))
     if hook:
         hook("before_warehouse")
-    write_partition(warehouse_rows(staged), warehouse_target, "run_id", run_id, warehouse_format, warehouse_options)
+    write_partition(dated_warehouse_rows(staged), warehouse_target, "run_id", run_id, warehouse_format, warehouse_options)
     if hook:
         hook("before_ledger")
     append_ledger(ledger_rows(staged), ledger_target, run_id)

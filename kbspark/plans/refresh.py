@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from kbspark.operators import enrich as E
 from kbspark.operators import skip as S
 from kbspark.operators.html import extract_article_text, extract_catalog
-from kbspark.plans.articles import Fetcher, bronze_to_silver, crawl_to_bronze, silver_to_warehouse, spread, warehouse_rows
+from kbspark.operators.prefilter import join_few
+from kbspark.plans.articles import Fetcher, bronze_to_silver, crawl_to_bronze, dated_warehouse_rows, silver_to_warehouse, spread, warehouse_rows
 from kbspark.sinks.files import exists
 from kbspark.sinks.writers import append_ledger, with_replacements, write_partition
 from kbspark.sources.objects import list_objects, read_texts
@@ -67,7 +68,7 @@ def refresh_stored_pages(
 ) -> DataFrame:
     """Fetch stored articles again; where the article text changed, replace the page and its silver text.
 
-    Replacements go to ``bronze_changes`` (``blob_path, html``) and ``silver_changes`` (``blob_path, text``),
+    Replacements go to ``bronze_changes`` (``blob_path, html``) and ``silver_changes`` (``blob_path, content``),
     which :func:`kbspark.sinks.writers.with_replacements` merges into the stores. Returns each page's
     ``bronze_path, link, outcome, text``; failed pages stay as they are.
     """
@@ -90,7 +91,7 @@ def refresh_stored_pages(
     picked = S.first_per_key(S.page_candidates(bronze.select("blob_path")), "silver_path", "blob_path")
     texts = changed.join(picked, on="blob_path").join(S.keys_present(silver, "blob_path", "silver_path"), on="silver_path", how="left_semi")
     # Texts first: after a stop between the writes, the pages still differ and the next run repeats both.
-    write_partition(texts.select(F.col("silver_path").alias("blob_path"), "text"), silver_changes, "run_id", run_id)
+    write_partition(texts.select(F.col("silver_path").alias("blob_path"), F.encode("text", "UTF-8").alias("content")), silver_changes, "run_id", run_id)
     write_partition(changed.select("blob_path", "html"), bronze_changes, "run_id", run_id)
     return staged.select("bronze_path", "link", "outcome", "text")
 
@@ -101,21 +102,21 @@ def reenrich_changed_texts(
     """Classify and embed texts again that changed after the ledger's last time for their name.
 
     New results become a run of the warehouse, where :func:`kbspark.sinks.writers.newest_rows` gives the
-    valid row of each object. Objects with a failed model call are held: nothing is written for them, nor
+    valid row of each object by ``processed_at``. Objects with a failed model call are held: nothing is written for them, nor
     for their file name in the ledger, so the next run tries again. ``ledger`` holds typed rows.
     """
     spark = objects.sparkSession
     last = ledger.where(F.col("file_name").isNotNull()).groupBy("file_name").agg(F.max("processed_at").alias("last_processed_at"))
     listed = list_objects(objects.select("blob_path", "updated_at"), keep=("updated_at",))
     changed = listed.join(last, on="file_name").where(F.col("updated_at") > F.col("last_processed_at")).drop("updated_at")
-    texts = read_texts(objects.select("blob_path", "content").join(changed, on="blob_path")).drop("content", "n_chars")
+    texts = read_texts(join_few(objects.select("blob_path", "content"), changed, "blob_path")).drop("content", "n_chars")
     failed = F.col("classify_error") | F.col("embed_error")
     E.enrich_documents(texts, replies).withColumn("held", failed).withColumn("processed_at", F.date_trunc("millisecond", F.current_timestamp())).write.mode(
         "overwrite"
     ).parquet(staging_dir)
     staged = spark.read.parquet(staging_dir)
     run_id = new_run_id()
-    write_partition(warehouse_rows(staged.where(~F.col("held"))), warehouse_target, "run_id", run_id)
+    write_partition(dated_warehouse_rows(staged.where(~F.col("held"))), warehouse_target, "run_id", run_id)
     names = staged.groupBy("file_name").agg(
         F.bool_or("held").alias("held"), F.min_by("classification", "blob_path").alias("classification"), F.max("processed_at").alias("processed_at")
     )

@@ -15,8 +15,8 @@ log = logging.getLogger(__name__)
 # Text form of processed_at in the ledger: milliseconds and a numeric zone offset.
 LEDGER_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSxxx"
 DONE_MARKER = "_RUN_DONE"
-# CSV that gives every text back as it was, and keeps empty texts apart from NULL, which is written as \N.
-EXACT_CSV_OPTIONS = LEDGER_CSV_OPTIONS | {"quoteAll": "true", "emptyValue": "", "nullValue": "\\N"}
+# CSV that gives every text back as it was, and keeps empty texts apart from NULL, which is written as a mark that no text is.
+EXACT_CSV_OPTIONS = LEDGER_CSV_OPTIONS | {"quoteAll": "true", "emptyValue": "", "nullValue": "null:7c9e2f0b5f5e4b7aa1d3"}
 
 
 def stored_keys(spark: SparkSession, target: str, key: str) -> DataFrame | None:
@@ -74,7 +74,8 @@ def write_partition(
 
 
 def newest_rows(rows: DataFrame, key: str, run: str = "run_id") -> DataFrame:
-    """One row per ``key``: that of its latest run. Run ids sort by time."""
+    """One row per ``key``: that of its latest run. ``run`` is a column that sorts by time, such as the
+    ``processed_at`` of warehouse rows, whose run ids may have any form."""
     return rows.join(rows.groupBy(key).agg(F.max(run).alias(run)), on=[key, run])
 
 

@@ -57,9 +57,11 @@ def test_catalog_items():
     assert len(rows) == 4
 
 
-def test_catalog_missing_ancestor_is_null():
-    rows = catalog_items('<li class="Article"><a href="/x">t</a></li>')
-    assert rows == [(0, None, None, "t", "/x")]
+def test_the_document_counts_as_an_ancestor():
+    item = '<li class="Article"><a href="/x">t</a></li>'
+    assert catalog_items(item) == [(0, None, None, "t", "/x")]
+    assert catalog_items(f'<a href="#">top</a><ul>{item}</ul>') == [(0, None, "top", "t", "/x")]
+    assert catalog_items(f'<a href="#">top</a><div><div><ul>{item}</ul></div></div>') == [(0, "top", "t", "t", "/x")]
 
 
 def regex_catalog_links(page: str):

@@ -12,8 +12,9 @@ from kbspark.operators.fetch import replay_fetch
 from kbspark.operators.model_client import call_article_models, live_transport
 from kbspark.operators.topics import vector_topics
 from kbspark.plans import refresh
-from kbspark.sinks.writers import newest_rows, with_replacements
+from kbspark.sinks.writers import EXACT_CSV_OPTIONS, newest_rows, with_replacements, write_partition
 from kbspark.sources.ledger import read_ledger_csv, typed_ledger
+from kbspark.sources.objects import read_texts
 from kbspark.sources.tables import Tables
 
 
@@ -77,6 +78,12 @@ def test_refreshed_pages_are_unchanged_the_next_time(spark, root, scratch_dir):
     before = {r.blob_path: r.html for r in t.bronze_objects.select("blob_path", "html").collect()}
     after = {r.blob_path: r.html for r in pages.collect()}
     assert {p for p in before if before[p] != after[p]} == changed and before.keys() == after.keys()
+    texts = lambda df: {r.blob_path: r.text for r in read_texts(df).collect()}
+    silver = t.text_objects.select("blob_path", "content")
+    old, new = texts(silver), texts(with_replacements(silver, f"{scratch_dir}/silver"))
+    picked = {r.silver_path: r.blob_path for r in reports.first_per_key(spark, root).collect()}
+    want = {path: first[page].text for path, page in picked.items() if path in old and page in changed}
+    assert want and new == old | want
 
 
 def test_changed_texts_are_enriched_again_and_failures_held(spark, scratch_dir):
@@ -106,7 +113,7 @@ def test_changed_texts_are_enriched_again_and_failures_held(spark, scratch_dir):
     grown = ledger.unionByName(typed_ledger(read_ledger_csv(spark, f"{scratch_dir}/ledger")))
     assert run(grown, 2) == {"c": ("held", None)}
     run(ledger, 3)
-    rows = newest_rows(spark.read.parquet(f"{scratch_dir}/warehouse"), "blob_path").collect()
+    rows = newest_rows(spark.read.parquet(f"{scratch_dir}/warehouse"), "blob_path", "processed_at").collect()
     assert sorted(r.file_name for r in rows) == ["a.txt", "e.txt"]
 
 
@@ -169,7 +176,29 @@ def test_few_different_vectors_are_topics_of_their_own(spark):
     assert vector_topics(rows.limit(0), "name", "v").count() == 0
 
 
-def test_both_warehouse_formats_hold_the_same_rows(spark, root):
+def test_few_directions_still_fill_all_topics(spark):
+    rows = [(f"{x}{n}", [float(n), 0.0] if x == "a" else [0.0, float(n)]) for x in "ab" for n in (1, 2, 3, 5, 6, 7)] * 2
+    got = defaultdict(set)
+    for r in vector_topics(spark.createDataFrame(rows, "name string, v array<float>"), "name", "v").collect():
+        got[r.topic].add(r.name)
+    assert got.keys() == set(range(10)) and sum(map(len, got.values())) == 12
+    assert all(len({name[0] for name in names}) == 1 for names in got.values())
+
+
+def test_a_renewed_row_replaces_one_that_a_stream_wrote(spark, scratch_dir):
+    rows = spark.sql("select 'a' blob_path, 'old' label, timestamp('2026-01-01') processed_at")
+    write_partition(rows, scratch_dir, "run_id", "epoch-00000001")
+    write_partition(rows.selectExpr("blob_path", "'new' label", "timestamp('2026-01-02') processed_at"), scratch_dir, "run_id", "20260102T000000")
+    assert [r.label for r in newest_rows(spark.read.parquet(scratch_dir), "blob_path", "processed_at").collect()] == ["new"]
+
+
+def test_both_warehouse_formats_hold_the_rows_written(spark, root):
     rows = reports.warehouse_formats(spark, root).collect()
-    parquet, csv = ({tuple(r)[1:] for r in rows if r.format == name} for name in ("parquet", "csv"))
-    assert parquet == csv and parquet
+    want = {tuple(r) for r in reports.warehouse_rows(spark, root).select("blob_path", "file_name", "classification", "embedding_json", "text_preview").collect()}
+    assert want == {tuple(r)[1:] for r in rows if r.format == "parquet"} == {tuple(r)[1:] for r in rows if r.format == "csv"} and want
+
+
+def test_csv_keeps_texts_that_look_like_null(spark, scratch_dir):
+    rows = spark.createDataFrame([("\\N",), ("",), (None,), ("null",), ('"',), ("\ufeffa\r\n, ",)], "text string")
+    path = write_partition(rows, scratch_dir, "run_id", "first", "csv", EXACT_CSV_OPTIONS)
+    assert sorted(spark.read.schema("text string").options(**EXACT_CSV_OPTIONS).csv(path).collect(), key=str) == sorted(rows.collect(), key=str)
