@@ -30,7 +30,7 @@ from kbspark.sources.objects import (
     list_objects as _list_objects,
     read_texts as _read_texts,
 )
-from kbspark.sources.tables import Tables
+from kbspark.sources.tables import Tables, read_table
 from kbspark.functions import text as X
 from kbspark.operators import ann as ANN
 from kbspark.operators import quality as QA
@@ -38,6 +38,7 @@ from kbspark.operators import search as Q
 from kbspark.operators.coverage import catalog_coverage as _coverage
 from kbspark.operators.model_client import call_article_models as _call_models, recorded_transport
 from kbspark.operators.topics import vector_topics
+from kbspark.operators.word_search import best_matches
 from kbspark.plans import articles as PA
 from kbspark.plans import refresh as PR
 from kbspark.plans import tickets as PT
@@ -631,6 +632,30 @@ def warehouse_formats(spark: SparkSession, root: str) -> DataFrame:
     return out[0].unionByName(out[1]).select("format", "blob_path", "file_name", "classification", "embedding_json", "text_preview")
 
 
+def conversations_to_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests that ask a model to summarise each support conversation, as written for a batch run."""
+    work = _work(spark, "requests")
+    return PT.write_requests(read_table(spark, root, "conversations"), f"{work}/requests", f"{work}/staged")
+
+
+def _articles(t: Tables) -> DataFrame:
+    """The listed article objects with their texts."""
+    return _read_texts(_list_objects(t.text_objects.select("blob_path", "content"), ARTICLE_PREFIX, TEXT_SUFFIX, keep=("content",))).select("blob_path", "text")
+
+
+def articles_to_collection(spark: SparkSession, root: str) -> DataFrame:
+    """The passages of all articles as a searchable collection holds them."""
+    work = _work(spark, "articles")
+    points = PT.articles_to_collection(_articles(Tables(spark, root)), f"{work}/collection", f"{work}/staged")
+    return points.select("id", "payload.blob_path", "payload.start", F.col("payload")[G.PAYLOAD_FIELD].alias("passage"), "vector")
+
+
+def article_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten articles that best match each question by their words."""
+    t = Tables(spark, root)
+    return best_matches(_articles(t), t.search_questions, "blob_path", "question_id")
+
+
 # ---------------------------------------------------------------- data quality
 
 
