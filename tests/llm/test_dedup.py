@@ -39,7 +39,8 @@ def test_a_text_with_many_copies_survives_line_and_copy_removal_once(spark):
     got = [(r.doc_id, r.text) for r in lines.collect()]
     assert len(got) == len(rows) and [i for i, kept in got if kept == text] == [19]
     assert [i for i, kept in got if shared in kept] == [40] and sum("no id" in kept for _, kept in got) == 1
-    assert [r.doc_id for r in corpus_pipeline.near_copies(spark, lines, "").collect() if r.text == text] == [19]
+    kept = corpus_pipeline.near_copies(spark, lines, "").collect()
+    assert [r.doc_id for r in kept if r.text == text] == [19] and len(kept) == len(rows) - 11 and all(r.text.strip() for r in kept)
 
 
 def test_removing_documents_undoes_adding_them(spark, docs):
