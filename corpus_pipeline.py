@@ -34,8 +34,12 @@ def frequent_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep one document of each group whose sets of five-word runs are at least 80 % alike."""
-    return near_duplicates.one_of_each(docs, near_duplicates.near_duplicates(docs, size=5, percent=80))
+    """Keep one document of each group whose sets of five-word runs are at least 80 % alike.
+
+    Documents without words go: they are copies that lost all their lines. Rows without an id stay.
+    """
+    some = docs.filter(F.btrim("text", F.lit(" \t\n\v\f\r")) != "")
+    return near_duplicates.one_of_each(some, near_duplicates.near_duplicates(some, size=5, percent=80))
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
