@@ -41,6 +41,7 @@ from kbspark.operators.topics import vector_topics
 from kbspark.operators.word_search import best_matches
 from kbspark.plans import articles as PA
 from kbspark.plans import refresh as PR
+from kbspark.plans import retire as PX
 from kbspark.plans import tickets as PT
 from kbspark.session import new_work_dir
 from kbspark.sinks.collection import current_record
@@ -612,6 +613,13 @@ def refresh_stored_pages(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def retire_unlisted_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Articles that their site's index no longer lists, removed from every store."""
+    t = Tables(spark, root)
+    work = _work(spark, "retire")
+    return PX.retire_unlisted_articles(t.index_pages, t.bronze_objects, t.text_objects, typed_ledger(t.ledger), f"{work}/removed", f"{work}/staged")
+
+
 def reenrich_changed_texts(spark: SparkSession, root: str) -> DataFrame:
     """Texts that changed after they were processed, with their new results."""
     t = Tables(spark, root)
