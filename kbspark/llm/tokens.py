@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 from kbspark.llm import words as W
 
-SLOT_BITS = 20  # places for remembered parts; a part takes the place of an earlier one
+SLOT_BITS = 20
+PLACES = 1 << SLOT_BITS  # first places for remembered parts; there are as many second places
 MAX_IDS = 8_000_000  # ids remembered by a worker; the memory starts afresh beyond that
 
 
@@ -28,9 +29,9 @@ class PartEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known = np.zeros(1 << SLOT_BITS, np.uint64)  # hash of the part in each place
-        self.starts = np.zeros(1 << SLOT_BITS, np.int64)  # of its ids in ``ids``
-        self.sizes = np.zeros(1 << SLOT_BITS, np.int64)
+        self.known = np.zeros(2 * PLACES, np.uint64)  # hash of the part in each place
+        self.starts = np.zeros(2 * PLACES, np.int64)  # of its ids in ``ids``
+        self.sizes = np.zeros(2 * PLACES, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def _parts(self, texts: W.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -79,13 +80,25 @@ class PartEncoder:
         self.ids = np.concatenate([self.ids, inner_ids, outer_ids])
         return starts, n_ids
 
+    def _places(self, hashes: np.ndarray, usable) -> np.ndarray:
+        """The first place of each part if ``usable(its content, hash)``, else its second place."""
+        place = (hashes & np.uint64(PLACES - 1)).astype(np.int64)
+        other = np.flatnonzero(~usable(self.known[place], hashes))
+        place[other] = PLACES + (hashes[other] >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        return place
+
+    def _remember(self, hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        """Early parts, the frequent ones among them, keep their first place; later ones replace each other in second places."""
+        place, kept = np.unique(self._places(hashes, lambda known, _: known == 0), return_index=True)
+        self.known[place], self.starts[place], self.sizes[place] = hashes[kept], starts[kept], sizes[kept]
+
     def _look_up(self, texts: W.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where parts begin, and where their ids start in ``self.ids`` and how many they are."""
         if len(self.ids) > MAX_IDS:
             self._forget()
         begin, end = self._parts(texts)
         hashes = W.span_hashes(texts.data, begin, end)
-        place = (hashes & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
+        place = self._places(hashes, np.equal)
         starts, sizes = self.starts[place], self.sizes[place]
         missing = np.flatnonzero(self.known[place] != hashes)
         if len(missing):
@@ -93,9 +106,7 @@ class PartEncoder:
             new = missing[first]
             new_starts, new_sizes = self._encode_new(texts, begin[new], end[new])
             starts[missing], sizes[missing] = new_starts[of], new_sizes[of]
-            _, kept = np.unique(place[new], return_index=True)  # one part for each place
-            at = place[new[kept]]
-            self.known[at], self.starts[at], self.sizes[at] = hashes[new[kept]], new_starts[kept], new_sizes[kept]
+            self._remember(hashes[new], new_starts, new_sizes)
         return begin, starts, sizes
 
     def count(self, texts: W.Texts) -> np.ndarray:
