@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-BLOCK = 1024  # ids
+BLOCK = 512  # ids
 MAX_ID = 65535
 MAGIC = b"IDC2"
 HEAD = struct.Struct("<4sIQII")  # magic, ids in a block, ids, bytes of the counts and their crc32
@@ -28,7 +28,7 @@ SHARES = 1 << (TOTAL_BITS - SLOT_BITS)
 LEAST = U(1 << 40)  # the range stays above the total
 TOP = U(1 << 48)
 TOP_SHIFT = U(48)
-PLACE_BITS = 10  # places for the contexts of an order
+PLACE_BITS = 9  # places for the contexts of an order
 MOST_CONFIRMED = 7
 
 
