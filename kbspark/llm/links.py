@@ -3,6 +3,9 @@
 Sets that share a key are candidates. Comparing all of them with each other would take the square of a
 group's size, so each is first compared with one of the group, its hub. Then only candidates that these
 comparisons have not joined are left to compare.
+
+Keys, sets and links grow with the corpus, but their files look small enough to Spark to broadcast them. The
+joins ask for a merge, so that none of them has to fit into the memory of the driver.
 """
 
 from __future__ import annotations
@@ -35,13 +38,13 @@ def components(links: DataFrame) -> DataFrame:
     labels = None
     while True:
         near = links.union(links.select("b", "a")).groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near")).select("id", F.least("id", "near").alias("next"))
-        step = stored(near.join(near.select(F.col("id").alias("next"), F.col("next").alias("to")), "next").select("id", "to"), "steps")
+        step = stored(near.join(near.select(F.col("id").alias("next"), F.col("next").alias("to")).hint("merge"), "next").select("id", "to"), "steps")
         if labels is None:
             labels = step.withColumnRenamed("to", "component")
         else:
-            further = step.withColumnRenamed("id", "component")
+            further = step.withColumnRenamed("id", "component").hint("merge")
             labels = stored(labels.join(further, "component", "left").select("id", F.coalesce("to", "component").alias("component")), "components")
-        ends = [step.select(F.col("id").alias(name), F.col("to").alias(f"{name}_to")) for name in ("a", "b")]
+        ends = [step.select(F.col("id").alias(name), F.col("to").alias(f"{name}_to")).hint("merge") for name in ("a", "b")]
         links = stored(links.join(ends[0], "a").join(ends[1], "b").filter("a_to <> b_to").select(F.col("a_to").alias("a"), F.col("b_to").alias("b")).distinct(), "links")
         if links.isEmpty():
             return labels
@@ -55,7 +58,7 @@ def families(entries: DataFrame, likely: Callable[[DataFrame], DataFrame], searc
     and returns such pairs too.
     """
     groups = entries.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("last > hub").select("key", "hub")
-    rest = stored(entries.join(groups, "key").filter("id > hub"), "candidates")
+    rest = stored(entries.join(groups.hint("merge"), "key").filter("id > hub"), "candidates")
     pairs = stored(likely(rest.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()), "likely-pairs")
     more = stored(search(open_groups(rest, components(pairs))).distinct(), "likely-pairs")
     return components(pairs.union(more))
@@ -68,11 +71,11 @@ def open_groups(entries: DataFrame, labels: DataFrame) -> DataFrame:
     component only answer, since they need no comparison with each other; all others do both. Keys with many
     sets have a cell for each two blocks of sets.
     """
-    labelled = entries.join(labels.withColumnRenamed("id", "of"), F.col("id") == F.col("of"), "left").select("key", "id", F.coalesce("component", "id").alias("label"))
+    labelled = entries.join(labels.withColumnRenamed("id", "of").hint("merge"), F.col("id") == F.col("of"), "left").select("key", "id", F.coalesce("component", "id").alias("label"))
     sizes = labelled.groupBy("key", "label").agg(F.count("*").alias("size"))
     main = sizes.groupBy("key").agg(F.max(F.struct("size", "label")).alias("main"), F.sum("size").alias("all"), F.count("*").alias("labels")).filter("labels > 1")
     blocks = lambda n: F.ceil(n / BLOCK).cast("int")
-    found = labelled.join(main.select("key", F.col("main.label").alias("main"), blocks(F.col("all")).alias("columns"), blocks(F.col("all") - F.col("main.size")).alias("rows")), "key")
+    found = labelled.join(main.select("key", F.col("main.label").alias("main"), blocks(F.col("all")).alias("columns"), blocks(F.col("all") - F.col("main.size")).alias("rows")).hint("merge"), "key")
     hashed = F.xxhash64("id")
     answers = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: F.struct(row.alias("row"), F.pmod(hashed, "columns").cast("int").alias("column"), F.lit(False).alias("asks")))
     asks = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: F.struct(F.pmod(hashed, "rows").cast("int").alias("row"), column.alias("column"), F.lit(True).alias("asks")))
@@ -124,8 +127,9 @@ def links_within(sets: DataFrame, percent: int) -> DataFrame:
     ``sets`` has ``id``, size ``n`` and ``tokens``; tokens that no other set holds may be missing. Large
     components are compared block by block.
     """
-    sizes = sets.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    grouped = sets.select("component", "id", "n", "tokens").join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("id", "n"), F.col("blocks")).cast("int"))
+    sizes = sets.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).filter("blocks > 1")  # few, so the sets stay where they are
+    grouped = sets.select("component", "id", "n", "tokens").join(F.broadcast(sizes), "component", "left").fillna(1, "blocks")
+    grouped = grouped.withColumn("block", F.pmod(F.xxhash64("id", "n"), F.col("blocks")).cast("int"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
     compared = grouped.select("component", F.explode(pairs).alias("pair"), "id", "n", "tokens")
     return compared.groupBy("component", "pair").applyInArrow(_similar(percent), "a bigint, b bigint")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from kbspark.llm import words as W
 from kbspark.llm.exchange import KEY_BITS, NO_ID, ROW, answers, ask_buckets, bucket_count, chunk_number, chunk_rows, chunks, group_starts, identified
 from kbspark.llm.links import components, links_within, stored
+from kbspark.operators.prefilter import likely_matches
 
 FREQUENT = 5  # tokens in 2**5 documents or more are frequent
 SETS = "doc_id bigint, mark bigint, n bigint, tokens array<bigint>, classes binary"
@@ -119,18 +120,18 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFr
         "shingle-classes",
     )
     same = likely.select("doc_id", "n", F.xxhash64("tokens").alias("h1"), F.xxhash64(F.lit(1), "tokens").alias("h2")).join(
-        classes.filter("apart IS NULL").select("n", "h1", "h2", "id"), ["n", "h1", "h2"]
+        classes.filter("apart IS NULL").select("n", "h1", "h2", "id").hint("merge"), ["n", "h1", "h2"]
     )
     copies = same.filter("doc_id > id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
 
     keyed = stored(classes.select("id", F.explode(index_keys(percent)("tokens", "classes", "n")).alias("key")), "index-keys")
     hubs = keyed.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("last > hub").select("key", "hub")
-    maybe = components(keyed.join(hubs, "key").filter("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
+    maybe = components(keyed.join(hubs.hint("merge"), "key").filter("id > hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct())
 
-    links = links_within(classes.join(maybe, "id"), percent)
+    links = links_within(likely_matches(classes, "id", maybe.select("id")).join(maybe.hint("merge"), "id"), percent)
     found = components(copies.union(links))
     own = F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id")
-    return sets.select(own, F.col("n").alias("n_shingles")).join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+    return sets.select(own, F.col("n").alias("n_shingles")).join(found.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 

@@ -109,26 +109,26 @@ def sketch_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     some = sketches.filter("n > 0 AND doc_id IS NOT NULL")
     # Equal sets are one class, named after its smallest id, so that only different texts are compared.
     classes = stored(some.groupBy("n", "set_1", "set_2").agg(F.min("doc_id").alias("id"), F.first("registers").alias("registers")), "sketch-classes")
-    copies = some.join(classes.select("n", "set_1", "set_2", "id"), ["n", "set_1", "set_2"]).filter("doc_id > id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
+    copies = some.join(classes.select("n", "set_1", "set_2", "id").hint("merge"), ["n", "set_1", "set_2"]).filter("doc_id > id").select(F.col("id").alias("a"), F.col("doc_id").alias("b"))
 
     def likely(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
         registers = lambda x: np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1)
         return pa.array(maybe_similar(registers(a), registers(b), n_a.to_numpy(), n_b.to_numpy(), percent / 100))
 
     def compare(pairs: DataFrame) -> DataFrame:
-        side = lambda name: classes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("registers").alias(f"registers_{name}"))
+        side = lambda name: classes.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"), F.col("registers").alias(f"registers_{name}")).hint("merge")
         alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
         both = pairs.join(side("a").drop("registers_a"), "a").join(side("b"), "b").filter(alike).drop("n_a").join(side("a"), "a")
         return both.filter(F.arrow_udf(likely, "boolean")("registers_a", "registers_b", "n_a", "n_b")).select("a", "b").distinct()
 
     def search(groups: DataFrame) -> DataFrame:
-        found = groups.join(classes.select("id", "n", "registers"), "id")
+        found = groups.join(classes.select("id", "n", "registers").hint("merge"), "id")
         return found.repartition("cell").sortWithinPartitions("cell", F.desc("asks")).mapInArrow(_likely_in_cells(percent / 100), "a bigint, b bigint")
 
     entries = classes.select(F.explode(F.arrow_udf(_band_keys, "array<bigint>")("registers")).alias("key"), "id")
     family = stored(families(entries, compare, search), "families")
-    sets = _sets(likely_matches(docs, "doc_id", family.select("id")), size).join(family, "id")
-    found = components(copies.union(links_within(sets, percent))).withColumnRenamed("id", "of")
+    sets = _sets(likely_matches(docs, "doc_id", family.select("id")), size).join(family.hint("merge"), "id")
+    found = components(copies.union(links_within(sets, percent))).withColumnRenamed("id", "of").hint("merge")
     component = F.coalesce("component", "doc_id")
     kept = F.col("doc_id").isNull() | (component == F.col("doc_id"))
     return sketches.select("doc_id", "n").join(found, F.col("doc_id") == F.col("of"), "left").select(

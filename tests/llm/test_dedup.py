@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from kbspark.llm import line_dedup, near_duplicates, passages
+from kbspark.llm import line_dedup, links, near_duplicates, passages, sketch_duplicates
 from tests.llm import oracles as O
 
 SCHEMA = "doc_id bigint, text string, n_words string"
@@ -89,6 +89,22 @@ def test_near_duplicates_are_components_of_similar_sets(spark, size, percent):
     assert len(set(want.values())) < len(want)
 
 
+def test_tables_that_grow_with_the_corpus_are_not_broadcast(docs, monkeypatch):
+    plans, store = [], links.stored
+
+    def watched(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    for module in (links, near_duplicates, sketch_duplicates):
+        monkeypatch.setattr(module, "stored", watched)
+    for search in (near_duplicates.near_duplicates, sketch_duplicates.sketch_duplicates):
+        plans.append(search(docs)._jdf.queryExecution().executedPlan().toString())
+    joins = [line for plan in plans for line in plan.splitlines() if "Join" in line]
+    # Only the few components that are compared in blocks go to every task.
+    assert joins and all("SortMergeJoin" in line or "BroadcastHashJoin [component#" in line and "LeftOuter" in line for line in joins)
+
+
 def test_one_document_of_each_component_stays(docs, rows):
     classes = near_duplicates.near_duplicates(docs)
     kept = near_duplicates.one_of_each(docs, classes)
