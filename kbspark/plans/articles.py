@@ -19,6 +19,7 @@ from kbspark.operators.fetch import fetch_index
 from kbspark.operators.html import extract_article_text, extract_catalog
 from kbspark.operators.models import call_models
 from kbspark.operators.prefilter import join_few
+from kbspark.session import spread
 from kbspark.sinks.files import exists, list_dirs, read_or_init_text, touch
 from kbspark.sinks.writers import append_ledger, append_new_objects, write_partition
 from kbspark.sources.ledger import read_ledger_csv, typed_ledger
@@ -30,11 +31,6 @@ Fetcher = Callable[[DataFrame], DataFrame]
 Hook = Callable[[str], None]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal rows evenly over ``spark.sql.shuffle.partitions`` tasks before a Python stage."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
 # ---------------------------------------------------------------- crawl
 
 
